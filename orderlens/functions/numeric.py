@@ -40,8 +40,8 @@ def int_div(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast("decimal(38,0)")
 
 
-def ratio_round_half_up(num: Column | str, den: Column | str, scale: int = 2) -> Column:
-    """round(num / den, scale) with halves away from zero, exactly, as double.
+def rounded_units_half_up(num: Column | str, den: Column | str, scale: int = 2) -> Column:
+    """round(num / den * 10^scale), halves away from zero, as an exact integer.
 
     ``num`` and ``den`` are integral (counts, seconds, units). NULL when
     either is NULL or ``den`` is not positive.
@@ -49,9 +49,40 @@ def ratio_round_half_up(num: Column | str, den: Column | str, scale: int = 2) ->
     n = _col(num).cast("decimal(38,0)")
     d = _col(den).cast("decimal(38,0)")
     k = 10 ** scale
-    # floor((2k|n| + d) / 2d) = round-half-up of k|n|/d.
+    # floor((2k|n| + d) / 2d) is k|n|/d rounded half up.
     q = int_div(F.abs(n) * (2 * k) + d, d * 2)
-    return F.when(d > 0, (F.signum(n) * q).cast("double") / k)
+    return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
+
+
+def ratio_round_half_up(num: Column | str, den: Column | str, scale: int = 2) -> Column:
+    """round(num / den, scale) with halves away from zero, exactly, as double."""
+    return units_to_double(rounded_units_half_up(num, den, scale), scale)
+
+
+def units_to_double(units: Column, scale: int) -> Column:
+    """An exact integer count of 10^-scale units as the nearest double.
+
+    Goes through decimal text, whose parse is correctly rounded, so the
+    result does not depend on how the integer is split.
+    """
+    u = units.cast("decimal(38,0)")
+    if scale == 0:
+        return u.cast("double")
+    k = 10 ** scale
+    a = F.abs(u)
+    whole = int_div(a, F.lit(k)).cast("string")
+    frac = F.lpad((a % k).cast("string"), scale, "0")
+    sign = F.when(u < 0, "-").otherwise("")
+    return F.concat(sign, whole, F.lit("."), frac).cast("double")
+
+
+def exact_sum_double(c: Column | str) -> Column:
+    """Sum of a double measure computed exactly in decimal, as double.
+
+    The value does not depend on partitioning or row order, unlike a
+    floating-point sum.
+    """
+    return F.sum(_col(c).cast("decimal(26,10)")).cast("string").cast("double")
 
 
 def ratio_round_half_even(num: Column | str, den: Column | str, scale: int = 0) -> Column:
@@ -63,8 +94,8 @@ def ratio_round_half_even(num: Column | str, den: Column | str, scale: int = 0)
     q = int_div(a, d)
     r2 = (a - q * d) * 2
     up = (r2 > d) | ((r2 == d) & (q % 2 == 1))
-    rounded = F.signum(n) * (q + F.when(up, 1).otherwise(0))
-    return F.when(d > 0, rounded.cast("double") / k)
+    mag = (q + F.when(up, 1).otherwise(0)).cast("decimal(38,0)")
+    return F.when(d > 0, units_to_double(F.when(n < 0, -mag).otherwise(mag), scale))
 
 
 def safe_corr(x: Column | str, y: Column | str) -> Column:
