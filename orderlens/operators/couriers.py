@@ -18,7 +18,6 @@ from orderlens.functions.numeric import (
     ratio_round_half_up, rounded_units_half_up, safe_corr, to_units)
 from orderlens.operators.common import lit_date
 
-ONE = F.lit(1)
 # Fractional digits kept for per-row quotients (speeds, per-order means).
 FINE_DECIMALS = 18
 # Start of the first signup period.
@@ -45,7 +44,7 @@ def _distance_pairs(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def _distance_sums(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (_distance_pairs(lines, deliveries).groupBy("customer_id")
-            .agg(F.sum("units").alias("units"), F.count(ONE).alias("n")))
+            .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("n")))
 
 
 def _unit_den(n: Column, decimals: int = UNIT_DECIMALS) -> Column:
@@ -69,13 +68,13 @@ def customer_distance_whole(lines: DataFrame, deliveries: DataFrame) -> DataFram
 def customer_distance_by_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """customer_id, avg_km: mean over a customer's orders of each order's mean distance."""
     per_order = (deliveries.where(F.col("distance").isNotNull()).groupBy("order_id")
-                 .agg(F.sum(to_units("distance")).alias("units"), F.count(ONE).alias("k")))
+                 .agg(F.sum(to_units("distance")).alias("units"), F.count(F.lit(1)).alias("k")))
     # Order mean in 10^-18 km (exact when an order has one distance).
     fine = int_div(F.col("units") * F.lit(10 ** (FINE_DECIMALS - UNIT_DECIMALS)), F.col("k"))
     order_km = per_order.select("order_id", fine.alias("fine"))
     orders = lines.select("customer_id", "order_id").distinct()
     sums = (orders.join(order_km, "order_id").groupBy("customer_id")
-            .agg(F.sum("fine").alias("fine"), F.count(ONE).alias("n")))
+            .agg(F.sum("fine").alias("fine"), F.count(F.lit(1)).alias("n")))
     return sums.select("customer_id",
                        ratio_round_half_up("fine", _unit_den(F.col("n"), FINE_DECIMALS), 2)
                        .alias("avg_km"))
@@ -111,7 +110,7 @@ def _success_pct(n_delivered_rows: Column, n_rows: Column) -> Column:
 def delivery_success_rate(deliveries: DataFrame) -> DataFrame:
     """runner_id, pct: share of a courier's delivery rows without cancellation."""
     counts = (deliveries.where(F.col("runner_id").isNotNull()).groupBy("runner_id")
-              .agg(F.count_if(_delivered()).alias("ok"), F.count(ONE).alias("n")))
+              .agg(F.count_if(_delivered()).alias("ok"), F.count(F.lit(1)).alias("n")))
     return counts.select("runner_id", _success_pct(F.col("ok"), F.col("n")).alias("pct"))
 
 
@@ -129,9 +128,9 @@ def courier_scorecard(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.sum(F.when(ok, F.col("distance").cast("decimal(26,10)"))).alias("km"),
         F.sum(F.when(ok, _fine_speed())).alias("fine"),
         F.count(F.when(ok, _fine_speed())).alias("n_speed"),
-        F.count_if(ok).alias("ok_rows"), F.count(ONE).alias("n_rows"))
+        F.count_if(ok).alias("ok_rows"), F.count(F.lit(1)).alias("n_rows"))
     stats = pairs.groupBy("runner_id").agg(
-        F.count(ONE).alias("n_assigned"),
+        F.count(F.lit(1)).alias("n_assigned"),
         F.sum("ok_any").cast("long").alias("n_delivered"),
         F.sum("km").cast("string").cast("double").alias("total_km"),
         F.sum("fine").alias("fine"), F.sum("n_speed").alias("n_speed"),
@@ -150,7 +149,7 @@ def courier_scorecard(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
 def signups_by_iso_week(registry: DataFrame) -> DataFrame:
     """week_number, n: couriers per ISO week number, years merged."""
     return (registry.groupBy(F.weekofyear("registration_date").alias("week_number"))
-            .agg(F.count(ONE).alias("n")))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def signups_by_period(registry: DataFrame, anchor: _dt.date | str = PERIOD_ANCHOR,
@@ -158,20 +157,20 @@ def signups_by_period(registry: DataFrame, anchor: _dt.date | str = PERIOD_ANCHO
     """period, n: couriers per ``days``-day period counted from ``anchor`` (period 1)."""
     offset = F.datediff("registration_date", lit_date(anchor))
     period = (F.floor(offset / days) + 1).cast("int")
-    return registry.groupBy(period.alias("period")).agg(F.count(ONE).alias("n"))
+    return registry.groupBy(period.alias("period")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def avg_pickup_minute(deliveries: DataFrame) -> DataFrame:
     """runner_id, avg_minute: mean clock minute of pickup, 2 dp half up."""
     rows = deliveries.where(F.col("runner_id").isNotNull() & F.col("pickup_time").isNotNull())
     sums = rows.groupBy("runner_id").agg(
-        F.sum(F.minute("pickup_time")).alias("s"), F.count(ONE).alias("n"))
+        F.sum(F.minute("pickup_time")).alias("s"), F.count(F.lit(1)).alias("n"))
     return sums.select("runner_id", ratio_round_half_up("s", "n", 2).alias("avg_minute"))
 
 
 def _order_times(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"),
-                                         F.count(ONE).alias("n_items"))
+                                         F.count(F.lit(1)).alias("n_items"))
 
 
 def avg_pickup_wait(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -180,7 +179,7 @@ def avg_pickup_wait(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
                .groupBy("runner_id", "order_id").agg(F.min("pickup_time").alias("pickup_time")))
     waits = pickups.join(_order_times(lines).select("order_id", "order_time"), "order_id")
     seconds = F.timestamp_diff("SECOND", F.col("order_time"), F.col("pickup_time"))
-    sums = waits.groupBy("runner_id").agg(F.sum(seconds).alias("s"), F.count(ONE).alias("n"))
+    sums = waits.groupBy("runner_id").agg(F.sum(seconds).alias("s"), F.count(F.lit(1)).alias("n"))
     return sums.select("runner_id", ratio_round_half_up("s", F.col("n") * 60, 2).alias("avg_minutes"))
 
 
@@ -203,7 +202,7 @@ def prep_time_per_item(prep: DataFrame) -> DataFrame:
     """n_orders, slope, intercept of the least-squares line prep_minutes ~ n_items."""
     rows = prep.where(F.col("prep_minutes").isNotNull())
     x, y = F.col("n_items").cast("double"), F.col("prep_minutes")
-    stats = rows.agg(F.count(ONE).alias("n_orders"), F.covar_pop(x, y).alias("cxy"),
+    stats = rows.agg(F.count(F.lit(1)).alias("n_orders"), F.covar_pop(x, y).alias("cxy"),
                      F.var_pop(x).alias("vx"), F.avg(x).alias("mx"), F.avg(y).alias("my"))
     slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx"))
     return stats.select("n_orders", slope.alias("slope"),

@@ -16,7 +16,6 @@ from orderlens.operators.cleaning import LINE_COLUMNS
 from orderlens.operators.common import top_rows
 from orderlens.operators.orders import delivered_lines
 
-ONE = F.lit(1)
 EXCLUSION, EXTRA = 0, 1
 
 
@@ -44,7 +43,7 @@ def _modifier_counts(lines: DataFrame, column: str, names: DataFrame, by_slot: b
     else:
         ids = lines.select(F.explode(column).alias("topping_id"))
         keys = ["topping_id"]
-    counts = ids.groupBy(*keys).agg(F.count(ONE).alias("n"))
+    counts = ids.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return counts.join(names, "topping_id", "left").select(*keys, "topping_name", "n")
 
 
@@ -77,12 +76,12 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
     exclusions), so the recipe join sees one row per distinct combination.
     """
     done = delivered_lines(lines, deliveries)
-    combos = done.groupBy("pizza_id", "exclusions").agg(F.count(ONE).alias("c"))
+    combos = done.groupBy("pizza_id", "exclusions").agg(F.count(F.lit(1)).alias("c"))
     standard = (combos.join(recipes, "pizza_id")
                 .where(~F.array_contains("exclusions", F.col("topping_id")))
                 .groupBy("topping_id").agg(F.sum("c").alias("n")))
     extras = done.select(F.explode("extras").alias("topping_id")).groupBy("topping_id").agg(
-        F.count(ONE).alias("n"))
+        F.count(F.lit(1)).alias("n"))
     total = standard.unionByName(extras).groupBy("topping_id").agg(F.sum("n").alias("n"))
     return (total.where(F.col("n") > 0).join(names, "topping_id", "left")
             .select("topping_id", "topping_name", "n"))

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ONE = F.lit(1)
 
 
 def delivered_order_ids(deliveries: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def changed() -> Column:
 
 def items_ordered(lines: DataFrame) -> DataFrame:
     """n_items: number of lines."""
-    return lines.agg(F.count(ONE).alias("n_items"))
+    return lines.agg(F.count(F.lit(1)).alias("n_items"))
 
 
 def unique_customers(orders: DataFrame) -> DataFrame:
@@ -64,12 +63,12 @@ def unique_orders(orders: DataFrame) -> DataFrame:
 def customer_product_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
     """customer_id, pizza_name, n: lines per customer and product name."""
     return (named_lines(lines, products).groupBy("customer_id", "pizza_name")
-            .agg(F.count(ONE).alias("n")))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def largest_order(lines: DataFrame) -> DataFrame:
     """n_items: most lines of one order."""
-    sizes = lines.groupBy("order_id").agg(F.count(ONE).alias("n"))
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
     return sizes.agg(F.max("n").alias("n_items"))
 
 
@@ -100,7 +99,7 @@ def delivered_change_counts(lines: DataFrame, deliveries: DataFrame) -> DataFram
 def delivered_by_product(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
     """pizza_name, n: delivered lines per product name."""
     return (named_lines(delivered_lines(lines, deliveries), products)
-            .groupBy("pizza_name").agg(F.count(ONE).alias("n")))
+            .groupBy("pizza_name").agg(F.count(F.lit(1)).alias("n")))
 
 
 def delivered_with_both_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -112,11 +111,11 @@ def delivered_with_both_changes(lines: DataFrame, deliveries: DataFrame) -> Data
 def volume_by_hour(lines: DataFrame) -> DataFrame:
     """hour, n_items: lines per hour of day (0-23), all dates together."""
     return (lines.groupBy(F.hour("order_time").alias("hour"))
-            .agg(F.count(ONE).alias("n_items")))
+            .agg(F.count(F.lit(1)).alias("n_items")))
 
 
 def volume_by_weekday(lines: DataFrame) -> DataFrame:
     """weekday, n_orders, n_items per English day name of order time."""
     return (lines.groupBy(F.date_format("order_time", "EEEE").alias("weekday"))
             .agg(F.count_distinct("order_id").alias("n_orders"),
-                 F.count(ONE).alias("n_items")))
+                 F.count(F.lit(1)).alias("n_items")))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import dollars
 from orderlens.operators.orders import delivered_lines, delivered_order_ids
 
-ONE = F.lit(1)
 # Price by product name, and the price of every other product.
 PRICES = {"Vegetarian": 10}
 DEFAULT_PRICE = 12
@@ -68,7 +67,7 @@ def product_revenue(lines: DataFrame, deliveries: DataFrame, products: DataFrame
     """pizza_id, pizza_name, n_items, amount of delivered lines per product."""
     priced = priced_lines(delivered_lines(lines, deliveries), products)
     return priced.groupBy("pizza_id", "pizza_name").agg(
-        F.count(ONE).alias("n_items"), F.sum("price").alias("amount"))
+        F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("amount"))
 
 
 def _order_status(deliveries: DataFrame) -> DataFrame:
@@ -89,13 +88,13 @@ def daily_delivery_report(lines: DataFrame, deliveries: DataFrame, products: Dat
     final aggregate.
     """
     orders = priced_lines(lines, products).groupBy("order_id").agg(
-        F.min("order_time").alias("order_time"), F.count(ONE).alias("n_items"),
+        F.min("order_time").alias("order_time"), F.count(F.lit(1)).alias("n_items"),
         F.sum("price").alias("amount"))
     joined = orders.join(_order_status(deliveries), "order_id", "left")
     delivered = F.coalesce(F.col("delivered"), F.lit(False))
     cancelled = F.coalesce(F.col("cancelled"), F.lit(False))
     return joined.groupBy(F.to_date("order_time").alias("order_date")).agg(
-        F.count(ONE).alias("n_orders"),
+        F.count(F.lit(1)).alias("n_orders"),
         F.sum("n_items").alias("n_items"),
         F.count_if(delivered).alias("n_delivered"),
         F.count_if(cancelled).alias("n_cancelled"),
@@ -106,14 +105,14 @@ def customer_order_summary(lines: DataFrame, deliveries: DataFrame, products: Da
     """One row per customer: orders, items, delivered items, amount, first and last order."""
     priced = priced_lines(lines, products)
     per_order = priced.groupBy("customer_id", "order_id").agg(
-        F.count(ONE).alias("n_items"), F.sum("price").alias("amount"),
+        F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("amount"),
         F.min("order_time").alias("first"), F.max("order_time").alias("last"))
     done = delivered_order_ids(deliveries).distinct().withColumn("delivered", F.lit(True))
     joined = per_order.join(done, "order_id", "left")
     delivered = F.coalesce(F.col("delivered"), F.lit(False))
     zero = F.lit(0).cast("long")
     return joined.groupBy("customer_id").agg(
-        F.count(ONE).alias("n_orders"),
+        F.count(F.lit(1)).alias("n_orders"),
         F.sum("n_items").alias("n_items"),
         F.coalesce(F.sum(F.when(delivered, F.col("n_items"))), zero).alias("n_delivered_items"),
         F.coalesce(F.sum(F.when(delivered, F.col("amount"))), zero).alias("amount"),
