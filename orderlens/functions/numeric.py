@@ -54,26 +54,19 @@ def rounded_units_half_up(num: Column | str, den: Column | str, scale: int = 2)
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
 
-def ratio_round_half_up(num: Column | str, den: Column | str, scale: int = 2) -> Column:
-    """round(num / den, scale) with halves away from zero, exactly, as double."""
-    return units_to_double(rounded_units_half_up(num, den, scale), scale)
-
-
 def units_to_double(units: Column, scale: int) -> Column:
     """An exact integer count of 10^-scale units as the nearest double.
 
-    Goes through decimal text, whose parse is correctly rounded, so the
-    result does not depend on how the integer is split.
+    Below 2^53 both the count and 10^scale are exact doubles, and IEEE
+    division rounds their quotient correctly, so this is the double nearest
+    to the decimal value.
     """
-    u = units.cast("decimal(38,0)")
-    if scale == 0:
-        return u.cast("double")
-    k = 10 ** scale
-    a = F.abs(u)
-    whole = int_div(a, F.lit(k)).cast("string")
-    frac = F.lpad((a % k).cast("string"), scale, "0")
-    sign = F.when(u < 0, "-").otherwise("")
-    return F.concat(sign, whole, F.lit("."), frac).cast("double")
+    return units.cast("double") / (10 ** scale)
+
+
+def ratio_round_half_up(num: Column | str, den: Column | str, scale: int = 2) -> Column:
+    """round(num / den, scale) with halves away from zero, exactly, as double."""
+    return units_to_double(rounded_units_half_up(num, den, scale), scale)
 
 
 def exact_sum_double(c: Column | str) -> Column:
@@ -94,7 +87,7 @@ def ratio_round_half_even(num: Column | str, den: Column | str, scale: int = 0)
     q = int_div(a, d)
     r2 = (a - q * d) * 2
     up = (r2 > d) | ((r2 == d) & (q % 2 == 1))
-    mag = (q + F.when(up, 1).otherwise(0)).cast("decimal(38,0)")
+    mag = q + F.when(up, 1).otherwise(0)
     return F.when(d > 0, units_to_double(F.when(n < 0, -mag).otherwise(mag), scale))
 
 

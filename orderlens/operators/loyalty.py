@@ -260,6 +260,12 @@ def member_before_after(purchases: DataFrame, menu: DataFrame, members: DataFram
           for c in ("n_before", "spent_before", "n_after", "spent_after")])
 
 
-def approx_daily_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """order_date, n_customers: HyperLogLog estimate of distinct buyers per day."""
-    return purchases.groupBy(DAY).agg(F.approx_count_distinct(CUST, rsd).alias("n_customers"))
+def approx_daily_buyers(purchases: DataFrame, lg_k: int = 14) -> DataFrame:
+    """order_date, n_customers: HyperLogLog sketch estimate of buyers per day.
+
+    Sketches (2^lg_k buckets, about 0.8% relative error at 14) are built
+    map-side and merged per day, so a busy day never gathers its customer
+    ids in one task.
+    """
+    sketch = F.hll_sketch_agg(CUST, lg_k)
+    return purchases.groupBy(DAY).agg(F.hll_sketch_estimate(sketch).alias("n_customers"))

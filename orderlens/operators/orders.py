@@ -50,9 +50,15 @@ def unique_customers(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count_distinct("customer_id").alias("n_customers"))
 
 
-def approx_unique_customers(orders: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """n_customers: HyperLogLog estimate of distinct customer ids."""
-    return orders.agg(F.approx_count_distinct("customer_id", rsd).alias("n_customers"))
+def approx_unique_customers(orders: DataFrame, lg_k: int = 16) -> DataFrame:
+    """n_customers: HyperLogLog sketch estimate of distinct customer ids.
+
+    Each task builds a fixed-size sketch (2^lg_k buckets, about 0.4% relative
+    error at 16) and only the sketches are merged, so no customer id is
+    shuffled whatever the volume.
+    """
+    sketch = F.hll_sketch_agg("customer_id", lg_k)
+    return orders.agg(F.hll_sketch_estimate(sketch).alias("n_customers"))
 
 
 def unique_orders(orders: DataFrame) -> DataFrame:

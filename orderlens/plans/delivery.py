@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, couriers, ingredients, orders, pricing, quality
+from orderlens.plans.writing import write_results
 from orderlens.session import work_dir
 from orderlens.sources.tables import read_raw, read_table, write_table
 
@@ -85,15 +86,15 @@ def prepare(spark: SparkSession, root: str, out: str) -> DataFrame:
     never stop the run. Returns table_name, n_rows (from the written files).
     """
     t = DeliveryTables(spark, root)
-    written = []
-    for name, build in CLEAN_TABLES.items():
-        write_table(build(t), f"{out}/{name}")
-        written.append((name, read_table(spark, f"{out}/{name}").count()))
+    tables = {name: (lambda build=build: build(t)) for name, build in CLEAN_TABLES.items()}
+    written = write_results(spark, tables, out).withColumnRenamed("result", "table_name")
     clean = WrittenTables(spark, out)
-    write_table(topping_key_check(t.raw("pizza_toppings")), f"{out}/checks/topping_key_violations")
-    write_table(recipe_topping_check(clean.recipes, t.raw("pizza_toppings")),
-                f"{out}/checks/recipe_topping_orphans")
-    return spark.createDataFrame(written, "table_name string, n_rows bigint")
+    checks = {
+        "topping_key_violations": lambda: topping_key_check(t.raw("pizza_toppings")),
+        "recipe_topping_orphans": lambda: recipe_topping_check(clean.recipes, t.raw("pizza_toppings")),
+    }
+    write_results(spark, checks, f"{out}/checks")
+    return written
 
 
 def topping_key_check(raw_toppings: DataFrame) -> DataFrame:
@@ -461,12 +462,8 @@ def run_delivery_report(spark: SparkSession, root: str, out: str) -> DataFrame:
     """
     prepare(spark, root, f"{out}/tables")
     tables = WrittenTables(spark, f"{out}/tables")
-    written = []
-    for name, build in REPORT_QUERIES.items():
-        path = f"{out}/{name}"
-        write_table(build(tables), path)
-        written.append((name, read_table(spark, path).count()))
-    return spark.createDataFrame(written, "result string, n_rows bigint")
+    results = {name: (lambda build=build: build(tables)) for name, build in REPORT_QUERIES.items()}
+    return write_results(spark, results, out)
 
 
 def delivery_report(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, loyalty
+from orderlens.plans.writing import write_results
 from orderlens.session import work_dir
 from orderlens.sources.tables import read_raw, read_table, write_table
 
@@ -156,16 +157,12 @@ def run_loyalty_report(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Compute every loyalty result and write each to ``out/<name>``.
 
     The loaded tables are written once under ``out/_tables`` and every result
-    reads them from there, so cleaning runs once and lineage stays short.
+    reads them from there, so loading runs once and lineage stays short.
     Returns result, n_rows (counted from the written files).
     """
     tables = write_loyalty_tables(spark, root, f"{out}/_tables")
-    written = []
-    for name, build in REPORT_QUERIES.items():
-        path = f"{out}/{name}"
-        write_table(build(tables), path)
-        written.append((name, read_table(spark, path).count()))
-    return spark.createDataFrame(written, "result string, n_rows bigint")
+    results = {name: (lambda build=build: build(tables)) for name, build in REPORT_QUERIES.items()}
+    return write_results(spark, results, out)
 
 
 def loyalty_report(spark: SparkSession, root: str) -> DataFrame:
