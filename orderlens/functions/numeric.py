@@ -102,4 +102,5 @@ def safe_corr(x: Column | str, y: Column | str) -> Column:
     xs, ys = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
     r = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
     r = F.when(~F.isnan(r), r)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest/least skip NULLs, so clip only a known value.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
