@@ -193,9 +193,15 @@ def order_prep_times(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
                          (seconds.cast("double") / 60).alias("prep_minutes"))
 
 
-def prep_time_correlation(prep: DataFrame) -> DataFrame:
-    """corr: Pearson r of n_items and prep_minutes over orders with a pickup."""
-    return prep.agg(safe_corr("n_items", "prep_minutes").alias("corr"))
+def prep_time_correlation(prep: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """corr: Pearson r of n_items and prep_minutes over orders with a pickup.
+
+    With ``by``, one coefficient per group instead of one over all orders
+    (``by=["order_id"]`` gives one row per order, each NULL since a single
+    point has no correlation).
+    """
+    r = safe_corr("n_items", "prep_minutes").alias("corr")
+    return prep.groupBy(*by).agg(r) if by else prep.agg(r)
 
 
 def prep_time_per_item(prep: DataFrame) -> DataFrame:
