@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest number of repeated rows one task emits for a single counted row.
@@ -32,15 +32,21 @@ def expand_counts(df: DataFrame, n_col: str = "n", chunk: int = EXPAND_CHUNK) ->
             .drop("_copy"))
 
 
-def top_rows(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Rows whose ``value`` equals the highest ``value`` in their ``group``.
+def top_rows(df: DataFrame, group: list[str], value: str, lowest: bool = False) -> DataFrame:
+    """Rows whose ``value`` is the highest (``lowest``: least) in their ``group``.
 
-    Ties are all kept. Written as an equi-join with the per-group maximum
-    (an empty ``group`` means the global maximum), so no window has to hold
-    a whole group and no cross join is needed.
+    Ties are all kept. Meant for pre-aggregated input, where a group holds
+    at most one row per label or calendar day: the per-group extreme is a
+    window over that bounded group, computed in the same pass. An empty
+    ``group`` means the whole input; that extreme is a one-row aggregate met
+    by an equi-join, so no single task has to hold all rows.
     """
-    best = df.groupBy(*group).agg(F.max(value).alias(value))
-    return df.join(best, [*group, value])
+    pick = F.min if lowest else F.max
+    if not group:
+        best = df.agg(pick(value).alias(value))
+        return df.join(best, value).select(*df.columns)
+    extreme = pick(value).over(Window.partitionBy(*group))
+    return df.withColumn("_best", extreme).where(F.col(value) == F.col("_best")).drop("_best")
 
 
 def lit_date(value: _dt.date | str) -> Column:

@@ -35,7 +35,8 @@ def standard_ingredients(recipes: DataFrame, names: DataFrame) -> DataFrame:
     return items.select("pizza_id", F.array_join(F.col("items.name"), ", ").alias("ingredients"))
 
 
-def _modifier_counts(lines: DataFrame, column: str, names: DataFrame, by_slot: bool) -> DataFrame:
+def _id_counts(lines: DataFrame, column: str, by_slot: bool) -> DataFrame:
+    """[slot,] topping_id, n: occurrences of each id in a modifier list."""
     if by_slot:
         ids = lines.select(F.posexplode(column).alias("pos", "topping_id")).select(
             (F.col("pos") + 1).cast("int").alias("slot"), "topping_id")
@@ -43,28 +44,32 @@ def _modifier_counts(lines: DataFrame, column: str, names: DataFrame, by_slot: b
     else:
         ids = lines.select(F.explode(column).alias("topping_id"))
         keys = ["topping_id"]
-    counts = ids.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return ids.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _named(counts: DataFrame, names: DataFrame) -> DataFrame:
+    keys = [c for c in counts.columns if c != "n"]
     return counts.join(names, "topping_id", "left").select(*keys, "topping_name", "n")
 
 
 def extra_counts(lines: DataFrame, names: DataFrame, by_slot: bool = False) -> DataFrame:
     """[slot,] topping_id, topping_name, n: occurrences in extras lists."""
-    return _modifier_counts(lines, "extras", names, by_slot)
+    return _named(_id_counts(lines, "extras", by_slot), names)
 
 
 def exclusion_counts(lines: DataFrame, names: DataFrame, by_slot: bool = False) -> DataFrame:
     """[slot,] topping_id, topping_name, n: occurrences in exclusions lists."""
-    return _modifier_counts(lines, "exclusions", names, by_slot)
+    return _named(_id_counts(lines, "exclusions", by_slot), names)
 
 
 def most_common_extra(lines: DataFrame, names: DataFrame) -> DataFrame:
     """The extra ingredients with the highest count, ties kept."""
-    return top_rows(extra_counts(lines, names), [], "n").select("topping_id", "topping_name", "n")
+    return _named(top_rows(_id_counts(lines, "extras", False), [], "n"), names)
 
 
 def most_common_exclusion(lines: DataFrame, names: DataFrame) -> DataFrame:
     """The excluded ingredients with the highest count, ties kept."""
-    return top_rows(exclusion_counts(lines, names), [], "n").select("topping_id", "topping_name", "n")
+    return _named(top_rows(_id_counts(lines, "exclusions", False), [], "n"), names)
 
 
 def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,

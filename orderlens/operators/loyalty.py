@@ -8,10 +8,11 @@ menu; repeated purchase rows are real purchases and each counts.
 Scale notes. The menu is a fixed product list; its joins are left to the
 planner, which broadcasts it after checking its size. Per-customer totals
 use map-side partial aggregation, so a customer holding a third of all rows
-costs one partial row per task. Queries that join members first reduce
-purchases to (customer, day, product) counts, which bounds any customer by
-days x products rows before the shuffle on customer id; results that list
-individual purchases expand the counts again in bounded chunks.
+costs one partial row per task. Queries that join members or pick a
+customer's first or last day first reduce purchases to (customer, day,
+product) counts, which bounds any customer by days x products rows before
+a shuffle or window on customer id; results that list individual purchases
+expand the counts again in bounded chunks.
 """
 
 from __future__ import annotations
@@ -76,10 +77,8 @@ def visit_days(purchases: DataFrame) -> DataFrame:
 
 def first_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every matched purchase on each customer's earliest matched purchase day."""
-    counts = _matched_counts(purchases, menu)
-    first = counts.groupBy(CUST).agg(F.min(DAY).alias(DAY))
-    rows = counts.join(first, [CUST, DAY]).select(CUST, DAY, "product_name", "n")
-    return expand_counts(rows)
+    counts = _matched_counts(purchases, menu).select(CUST, DAY, "product_name", "n")
+    return expand_counts(top_rows(counts, [CUST], DAY, lowest=True))
 
 
 def product_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -127,10 +126,8 @@ def first_after_join(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     """
     counts = _member_counts(purchases, menu, members)
     cond = F.col(DAY) >= F.col("join_date") if inclusive else F.col(DAY) > F.col("join_date")
-    after = counts.where(cond)
-    first = after.groupBy(CUST).agg(F.min(DAY).alias(DAY))
-    rows = after.join(first, [CUST, DAY]).select(CUST, DAY, "product_name", "n")
-    return expand_counts(rows)
+    after = counts.where(cond).select(CUST, DAY, "product_name", "n")
+    return expand_counts(top_rows(after, [CUST], DAY, lowest=True))
 
 
 def _before_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -145,10 +142,8 @@ def purchases_before_join(purchases: DataFrame, menu: DataFrame, members: DataFr
 
 def last_before_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct items of each member's last purchase day before joining."""
-    before = _before_join(purchases, menu, members)
-    last = before.groupBy(CUST).agg(F.max(DAY).alias(DAY))
-    return (before.join(last, [CUST, DAY])
-            .select(CUST, DAY, "product_name", "price").distinct())
+    before = _before_join(purchases, menu, members).select(CUST, DAY, "product_name", "price")
+    return top_rows(before, [CUST], DAY).distinct()
 
 
 def spend_before_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

@@ -35,6 +35,17 @@ class DeliveryTables:
     def deliveries(self) -> DataFrame:
         return cleaning.clean_deliveries(self.raw("runner_orders"))
 
+    @cached_property
+    def delivery_rows(self) -> DataFrame:
+        """Clean courier rows before copies collapse.
+
+        Enough wherever a result depends only on which orders have a
+        delivered row, or on a minimum, maximum or distinct count: copies
+        change none of those, and skipping the collapse lets the optimizer
+        drop the parsing of unused columns.
+        """
+        return cleaning.delivery_columns(self.raw("runner_orders"))
+
     @cached_property
     def recipes(self) -> DataFrame:
         return cleaning.clean_recipes(self.raw("pizza_recipes"))
@@ -78,6 +89,7 @@ class WrittenTables(DeliveryTables):
         super().__init__(spark, folder)
         for name in CLEAN_TABLES:
             self.__dict__[name] = read_table(spark, f"{folder}/{name}")
+        self.__dict__["delivery_rows"] = self.__dict__["deliveries"]
 
 
 def prepare(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -227,7 +239,7 @@ def largest_order(spark: SparkSession, root: str) -> DataFrame:
 
 def largest_delivered_order(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return orders.largest_delivered_order(t.lines, t.deliveries)
+    return orders.largest_delivered_order(t.lines, t.delivery_rows)
 
 
 def orders_with_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -240,17 +252,17 @@ def orders_without_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def delivered_change_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return orders.delivered_change_counts(t.lines, t.deliveries)
+    return orders.delivered_change_counts(t.lines, t.delivery_rows)
 
 
 def delivered_by_product(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return orders.delivered_by_product(t.lines, t.deliveries, t.products)
+    return orders.delivered_by_product(t.lines, t.delivery_rows, t.products)
 
 
 def delivered_with_both_changes(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return orders.delivered_with_both_changes(t.lines, t.deliveries)
+    return orders.delivered_with_both_changes(t.lines, t.delivery_rows)
 
 
 def volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +276,7 @@ def volume_by_weekday(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- courier jobs
 
 def successful_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return couriers.successful_deliveries(_t(spark, root).deliveries)
+    return couriers.successful_deliveries(_t(spark, root).delivery_rows)
 
 
 def customer_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -317,12 +329,12 @@ def avg_pickup_minute(spark: SparkSession, root: str) -> DataFrame:
 
 def avg_pickup_wait(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return couriers.avg_pickup_wait(t.lines, t.deliveries)
+    return couriers.avg_pickup_wait(t.lines, t.delivery_rows)
 
 
 def order_prep_times(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return couriers.order_prep_times(t.lines, t.deliveries)
+    return couriers.order_prep_times(t.lines, t.delivery_rows)
 
 
 def prep_time_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +384,7 @@ def most_common_exclusion(spark: SparkSession, root: str) -> DataFrame:
 
 def ingredient_usage(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return ingredients.ingredient_usage(t.lines, t.deliveries, t.recipes, t.names)
+    return ingredients.ingredient_usage(t.lines, t.delivery_rows, t.recipes, t.names)
 
 
 def order_item_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -384,32 +396,32 @@ def order_item_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return pricing.revenue(t.lines, t.deliveries, t.products)
+    return pricing.revenue(t.lines, t.delivery_rows, t.products)
 
 
 def revenue_with_surcharge(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return pricing.revenue_with_surcharge(t.lines, t.deliveries, t.products)
+    return pricing.revenue_with_surcharge(t.lines, t.delivery_rows, t.products)
 
 
 def revenue_with_extras(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return pricing.revenue_with_extras(t.lines, t.deliveries, t.products)
+    return pricing.revenue_with_extras(t.lines, t.delivery_rows, t.products)
 
 
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return pricing.product_revenue(t.lines, t.deliveries, t.products)
+    return pricing.product_revenue(t.lines, t.delivery_rows, t.products)
 
 
 def daily_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return pricing.daily_delivery_report(t.lines, t.deliveries, t.products)
+    return pricing.daily_delivery_report(t.lines, t.delivery_rows, t.products)
 
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return pricing.customer_order_summary(t.lines, t.deliveries, t.products)
+    return pricing.customer_order_summary(t.lines, t.delivery_rows, t.products)
 
 
 # -------------------------------------------------------------- the report
@@ -419,23 +431,23 @@ REPORT_QUERIES: dict[str, Callable[[DeliveryTables], DataFrame]] = {
     "items_ordered": lambda t: orders.items_ordered(t.lines),
     "unique_customers": lambda t: orders.unique_customers(t.lines),
     "unique_orders": lambda t: orders.unique_orders(t.lines),
-    "successful_deliveries": lambda t: couriers.successful_deliveries(t.deliveries),
+    "successful_deliveries": lambda t: couriers.successful_deliveries(t.delivery_rows),
     "customer_distance_whole": lambda t: couriers.customer_distance_whole(t.lines, t.deliveries),
     "customer_product_counts": lambda t: orders.customer_product_counts(t.lines, t.products),
     "largest_order": lambda t: orders.largest_order(t.lines),
-    "largest_delivered_order": lambda t: orders.largest_delivered_order(t.lines, t.deliveries),
+    "largest_delivered_order": lambda t: orders.largest_delivered_order(t.lines, t.delivery_rows),
     "orders_with_changes": lambda t: orders.orders_with_changes(t.lines),
     "orders_without_changes": lambda t: orders.orders_without_changes(t.lines),
-    "delivered_change_counts": lambda t: orders.delivered_change_counts(t.lines, t.deliveries),
-    "delivered_by_product": lambda t: orders.delivered_by_product(t.lines, t.deliveries, t.products),
-    "delivered_with_both_changes": lambda t: orders.delivered_with_both_changes(t.lines, t.deliveries),
+    "delivered_change_counts": lambda t: orders.delivered_change_counts(t.lines, t.delivery_rows),
+    "delivered_by_product": lambda t: orders.delivered_by_product(t.lines, t.delivery_rows, t.products),
+    "delivered_with_both_changes": lambda t: orders.delivered_with_both_changes(t.lines, t.delivery_rows),
     "volume_by_hour": lambda t: orders.volume_by_hour(t.lines),
     "volume_by_weekday": lambda t: orders.volume_by_weekday(t.lines),
     "signups_by_iso_week": lambda t: couriers.signups_by_iso_week(t.registry),
     "signups_by_period": lambda t: couriers.signups_by_period(t.registry),
     "avg_pickup_minute": lambda t: couriers.avg_pickup_minute(t.deliveries),
-    "avg_pickup_wait": lambda t: couriers.avg_pickup_wait(t.lines, t.deliveries),
-    "order_prep_times": lambda t: couriers.order_prep_times(t.lines, t.deliveries),
+    "avg_pickup_wait": lambda t: couriers.avg_pickup_wait(t.lines, t.delivery_rows),
+    "order_prep_times": lambda t: couriers.order_prep_times(t.lines, t.delivery_rows),
     "prep_time_correlation": lambda t: couriers.prep_time_correlation(
         couriers.order_prep_times(t.lines, t.deliveries)),
     "customer_distance": lambda t: couriers.customer_distance(t.lines, t.deliveries),
@@ -446,9 +458,9 @@ REPORT_QUERIES: dict[str, Callable[[DeliveryTables], DataFrame]] = {
     "extra_counts": lambda t: ingredients.extra_counts(t.lines, t.names),
     "exclusion_counts": lambda t: ingredients.exclusion_counts(t.lines, t.names),
     "order_item_labels": lambda t: ingredients.order_item_labels(t.lines, t.products, t.names),
-    "revenue": lambda t: pricing.revenue(t.lines, t.deliveries, t.products),
-    "revenue_with_surcharge": lambda t: pricing.revenue_with_surcharge(t.lines, t.deliveries, t.products),
-    "revenue_with_extras": lambda t: pricing.revenue_with_extras(t.lines, t.deliveries, t.products),
+    "revenue": lambda t: pricing.revenue(t.lines, t.delivery_rows, t.products),
+    "revenue_with_surcharge": lambda t: pricing.revenue_with_surcharge(t.lines, t.delivery_rows, t.products),
+    "revenue_with_extras": lambda t: pricing.revenue_with_extras(t.lines, t.delivery_rows, t.products),
 }
 
 

@@ -13,6 +13,8 @@ import os
 
 from pyspark.sql import SparkSession
 
+from orderlens import __version__
+
 # Settings every job relies on: adaptive execution re-plans joins from real
 # shuffle sizes, coalesces small partitions and splits skewed join partitions.
 DEFAULT_CONF = {
@@ -60,7 +62,10 @@ def work_dir(spark: SparkSession, job: str, dataset_root: str) -> str:
 
     The same job over the same input always gets the same folder, so a rerun
     replaces its own earlier output and a stream resumes its own progress.
+    Bump ``orderlens.__version__`` whenever a stream's state layout changes.
     """
     key = dataset_root if "://" in dataset_root else os.path.abspath(dataset_root)
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/orderlens/{job}/{tag}"
+    # The version keeps a newer release from resuming streaming state whose
+    # layout an older release wrote.
+    return f"{checkpoint_root(spark).rstrip('/')}/orderlens/{__version__}/{job}/{tag}"
