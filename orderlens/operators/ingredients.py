@@ -77,17 +77,19 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
     """topping_id, topping_name, n: ingredients used in delivered lines.
 
     Each recipe ingredient counts once per line unless excluded; each extra
-    occurrence counts once more. Lines are first counted per (product,
-    exclusions), so the recipe join sees one row per distinct combination.
+    occurrence counts once more. Delivered lines are first counted per
+    (product, exclusions, extras); each combination meets its product's
+    recipe list (a short array per product) and explodes once into the ids
+    it uses, so lines are read in a single pass.
     """
     done = delivered_lines(lines, deliveries)
-    combos = done.groupBy("pizza_id", "exclusions").agg(F.count(F.lit(1)).alias("c"))
-    standard = (combos.join(recipes, "pizza_id")
-                .where(~F.array_contains("exclusions", F.col("topping_id")))
-                .groupBy("topping_id").agg(F.sum("c").alias("n")))
-    extras = done.select(F.explode("extras").alias("topping_id")).groupBy("topping_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    total = standard.unionByName(extras).groupBy("topping_id").agg(F.sum("n").alias("n"))
+    combos = done.groupBy("pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("c"))
+    recipe_lists = recipes.groupBy("pizza_id").agg(F.collect_list("topping_id").alias("recipe"))
+    with_recipe = combos.join(recipe_lists, "pizza_id", "left")
+    kept = F.filter(F.coalesce("recipe", F.array().cast("array<bigint>")),
+                    lambda t: ~F.array_contains(F.col("exclusions"), t))
+    used = with_recipe.select(F.explode(F.concat(kept, F.col("extras"))).alias("topping_id"), "c")
+    total = used.groupBy("topping_id").agg(F.sum("c").alias("n"))
     return (total.where(F.col("n") > 0).join(names, "topping_id", "left")
             .select("topping_id", "topping_name", "n"))
 

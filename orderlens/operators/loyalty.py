@@ -204,19 +204,17 @@ def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame)
 def ranked_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """The ledger plus ``ranking``: date rank among a customer's 'Y' rows, with gaps.
 
-    rank = 1 + number of the customer's 'Y' purchases on earlier days. The
-    window runs over one row per customer and day, so a customer holds at
-    most one row per calendar day, whatever their purchase volume.
+    rank = 1 + number of the customer's 'Y' purchases on earlier days: a
+    range window over counted rows ordered by day number. A customer holds
+    at most days x products counted rows, whatever their purchase volume.
     """
     ledger = _ledger_counts(purchases, menu, members)
-    daily = (ledger.where(F.col("membership") == "Y").groupBy(CUST, DAY)
-             .agg(F.sum("n").alias("n_day")))
-    earlier = Window.partitionBy(CUST).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = daily.select(
-        CUST, DAY, F.lit("Y").alias("membership"),
-        (F.coalesce(F.sum("n_day").over(earlier), F.lit(0)) + 1).cast("int").alias("ranking"))
-    rows = ledger.join(ranks, [CUST, DAY, "membership"], "left")
-    return expand_counts(rows.select(CUST, DAY, "product_name", "price", "membership", "ranking", "n"))
+    day_number = F.datediff(DAY, F.lit("1970-01-01").cast("date"))
+    earlier = (Window.partitionBy(CUST, "membership").orderBy(day_number)
+               .rangeBetween(Window.unboundedPreceding, -1))
+    rank = (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1).cast("int")
+    ranked = ledger.withColumn("ranking", F.when(F.col("membership") == "Y", rank))
+    return expand_counts(ranked.select(CUST, DAY, "product_name", "price", "membership", "ranking", "n"))
 
 
 def customer_scorecard(purchases: DataFrame, menu: DataFrame, members: DataFrame,
