@@ -1,9 +1,9 @@
-"""The two case studies' published example tables, as raw DataFrames.
+"""Small example tables, written as raw Parquet tables.
 
-These are the small example datasets the questions were first asked on:
-a diner with three customers and a pizza shop with ten orders. Dirty
-values (sentinels, units, padded id lists, a repeated line) are kept as
-published, so the cleaning code meets them as raw input.
+A diner with three customers and a pizza shop with ten orders; the rows
+are made up for the tests. Dirty values (sentinels, units, padded id
+lists, a repeated line) are kept raw, so the cleaning code meets them as
+input.
 """
 
 from __future__ import annotations

@@ -53,7 +53,7 @@ def test_timestamps_and_sentinels(spark):
     assert got == [None, None, "Null", "x", None]
 
 
-def _reference_round(num: int, den: int, scale: int, mode) -> float:
+def _decimal_round(num: int, den: int, scale: int, mode) -> float:
     return float((Decimal(num) / Decimal(den)).quantize(Decimal(1).scaleb(-scale), rounding=mode))
 
 
@@ -67,8 +67,8 @@ def test_exact_rounding_matches_decimal(spark):
         ratio_round_half_even("n", "d", 0).alias("even"),
         rounded_units_half_up("n", "d", 2).alias("units"))
     for r in df.collect():
-        assert r.up == _reference_round(r.n, r.d, 2, ROUND_HALF_UP), (r.n, r.d)
-        assert r.even == _reference_round(r.n, r.d, 0, ROUND_HALF_EVEN), (r.n, r.d)
+        assert r.up == _decimal_round(r.n, r.d, 2, ROUND_HALF_UP), (r.n, r.d)
+        assert r.even == _decimal_round(r.n, r.d, 0, ROUND_HALF_EVEN), (r.n, r.d)
         assert Decimal(r.units) == (Decimal(r.n) * 100 / Decimal(r.d)).quantize(1, rounding=ROUND_HALF_UP)
 
 

@@ -1,4 +1,4 @@
-"""Results on the case studies' example tables, worked out by hand."""
+"""Results on the small example tables, worked out by hand."""
 
 from __future__ import annotations
 
