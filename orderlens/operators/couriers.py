@@ -226,3 +226,18 @@ def delivery_duration_percentiles(deliveries: DataFrame, accuracy: int = 10_000)
     q = F.percentile_approx("duration", [0.5, 0.9], accuracy)
     return rows.groupBy("runner_id").agg(q.alias("q")).select(
         "runner_id", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
+
+
+def pickup_before_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """runner_id, order_id, order_time, pickup_time, minutes_early: orders whose
+    earliest pickup precedes their earliest order time, a clock or entry error.
+
+    Deliveries with a NULL courier are kept with runner_id NULL.
+    """
+    pickups = (deliveries.where(F.col("pickup_time").isNotNull())
+               .groupBy("runner_id", "order_id").agg(F.min("pickup_time").alias("pickup_time")))
+    orders = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    early = pickups.join(orders, "order_id").where(F.col("pickup_time") < F.col("order_time"))
+    seconds = F.timestamp_diff("SECOND", F.col("pickup_time"), F.col("order_time"))
+    return early.select("runner_id", "order_id", "order_time", "pickup_time",
+                        (seconds.cast("double") / 60).alias("minutes_early"))

@@ -262,3 +262,19 @@ def approx_daily_buyers(purchases: DataFrame, lg_k: int = 14) -> DataFrame:
     """
     sketch = F.hll_sketch_agg(CUST, lg_k)
     return purchases.groupBy(DAY).agg(F.hll_sketch_estimate(sketch).alias("n_customers"))
+
+
+def monthly_retention(purchases: DataFrame) -> DataFrame:
+    """month, n_customers, n_returning: buyers per calendar month, and how many
+    of them buy again in the following month.
+
+    Purchases are first reduced to distinct (customer, month) pairs, at most
+    one per customer and month, so the join of a month with the next one is
+    bounded by customers x months whatever a customer's volume.
+    """
+    months = purchases.select(CUST, F.trunc(DAY, "month").alias("month")).distinct()
+    following = months.select(CUST, F.add_months("month", -1).alias("month"), F.lit(True).alias("back"))
+    joined = months.join(following, [CUST, "month"], "left")
+    return joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.count_if(F.coalesce(F.col("back"), F.lit(False))).alias("n_returning"))

@@ -332,6 +332,11 @@ def avg_pickup_wait(spark: SparkSession, root: str) -> DataFrame:
     return couriers.avg_pickup_wait(t.lines, t.delivery_rows)
 
 
+def pickup_before_order(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return couriers.pickup_before_order(t.lines, t.delivery_rows)
+
+
 def order_prep_times(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return couriers.order_prep_times(t.lines, t.delivery_rows)

@@ -129,6 +129,10 @@ def member_before_after(spark: SparkSession, root: str) -> DataFrame:
     return loyalty.member_before_after(t.purchases, t.menu, t.members)
 
 
+def monthly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return loyalty.monthly_retention(raw_loyalty_tables(spark, root).purchases)
+
+
 def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
     return loyalty.approx_daily_buyers(raw_loyalty_tables(spark, root).purchases)
 
