@@ -6,11 +6,11 @@ Each cleaner is one projection; where copies must collapse, one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import (
-    leading_decimal, leading_integer, null_if_nothing, parse_id_list,
+    NOTHING, leading_decimal, leading_integer, null_if_nothing, parse_id_list,
     parse_timestamp, strip_ws)
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
@@ -21,72 +21,136 @@ MEASURE_COLUMNS = ["pickup_time", "distance", "duration"]
 PRODUCT_RENAMES = {1: "Meat Lovers"}
 
 
+# ------------------------------------------------------- generic steps
+
+def normalize_nulls(df: DataFrame, cols: list[str], sentinels: tuple[str, ...] = NOTHING) -> DataFrame:
+    """Trim ``cols`` and turn sentinel text into a real NULL, in one projection."""
+    return df.withColumns({c: null_if_nothing(strip_ws(c), sentinels) for c in cols})
+
+
+def null_together(df: DataFrame, cols: list[str], sentinel: str = "null") -> DataFrame:
+    """If any of ``cols`` holds ``sentinel`` (after trimming), NULL all of them.
+
+    A real NULL does not trigger it. Run it before :func:`normalize_nulls`,
+    which would otherwise erase the sentinel it looks for.
+    """
+    hit = F.lit(False)
+    for c in cols:
+        hit = hit | F.coalesce(strip_ws(c) == sentinel, F.lit(False))
+    return df.withColumns({c: F.when(~hit, F.col(c)) for c in cols})
+
+
+def _junk_tokens(c: str) -> Column:
+    """Number of non-empty comma tokens of ``c`` that are not plain integers."""
+    tokens = F.transform(F.split(F.col(c), ","), lambda t: strip_ws(t))
+    junk = F.filter(tokens, lambda t: (t != "") & ~t.rlike("^[0-9]{1,18}$"))
+    return F.when(strip_ws(c).isin(*NOTHING) | F.col(c).isNull(), 0).otherwise(F.size(junk))
+
+
+def parse_id_lists(df: DataFrame, cols: list[str], strict: bool = False) -> DataFrame:
+    """Comma-separated id text in ``cols`` as ``array<bigint>``, never NULL.
+
+    Junk tokens are dropped; with ``strict=True`` a row holding one raises
+    instead, for inputs that must be clean.
+    """
+    parsed = {c: parse_id_list(c) for c in cols}
+    if strict:
+        for c in cols:
+            parsed[c] = F.when(_junk_tokens(c) == 0, parsed[c]).otherwise(
+                F.raise_error(F.concat(F.lit(f"unparseable id list in {c}: "), F.col(c))))
+    return df.withColumns(parsed)
+
+
+# How each measure kind is read from text.
+MEASURE_PARSERS = {"timestamp": parse_timestamp, "decimal": leading_decimal, "integer": leading_integer}
+
+
+def parse_measures(df: DataFrame, kinds: dict[str, str], strict: bool = False) -> DataFrame:
+    """Parse measure text in place: a timestamp, or the leading number of the text.
+
+    ``kinds`` maps a column to 'timestamp', 'decimal' or 'integer'. Units and
+    spaces after the number are ignored and nothing is converted. Text with
+    no number becomes NULL, or raises with ``strict=True``.
+    """
+    parsed = {c: MEASURE_PARSERS[kind](c) for c, kind in kinds.items()}
+    if strict:
+        for c in kinds:
+            parsed[c] = F.when(F.col(c).isNull() | parsed[c].isNotNull(), parsed[c]).otherwise(
+                F.raise_error(F.concat(F.lit(f"unparseable {c}: "), F.col(c))))
+    return df.withColumns(parsed)
+
+
+def explode_id_list(df: DataFrame, key: str, col: str, out: str) -> DataFrame:
+    """(key, out): one row per distinct id of each row's comma-separated ``col``."""
+    return (df.select(key, F.explode(parse_id_list(col)).alias(out)).dropDuplicates([key, out]))
+
+
+def recode_values(df: DataFrame, key: str, col: str, mapping: dict) -> DataFrame:
+    """Overwrite ``col`` with ``mapping[key]`` for the keys listed."""
+    value = F.col(col)
+    for k, v in mapping.items():
+        value = F.when(F.col(key) == k, F.lit(v)).otherwise(value)
+    return df.withColumn(col, value)
+
+
+def dedupe_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Collapse rows equal in ``cols`` (all columns by default), NULL equal to NULL."""
+    return df.dropDuplicates(cols or df.columns)
+
+
 # ---------------------------------------------------------------- delivery
 
-def order_line_columns(raw: DataFrame) -> DataFrame:
+def order_line_columns(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Typed order lines, one per raw row (no collapsing).
 
     ``exclusions`` and ``extras`` become ``array<bigint>``: sentinels give an
     empty list, junk tokens are dropped, written order and repeats are kept.
     """
-    return raw.select(
-        "order_id", "customer_id", "pizza_id",
-        parse_id_list("exclusions").alias("exclusions"),
-        parse_id_list("extras").alias("extras"),
-        "order_time")
+    return parse_id_lists(raw, ["exclusions", "extras"], strict).select(*LINE_COLUMNS)
 
 
-def clean_order_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def clean_order_lines(raw: DataFrame, dedupe: bool = True, strict: bool = False) -> DataFrame:
     """Order lines as typed rows; lines identical after cleaning collapse.
 
     Collapsing hashes all six columns, so a hot customer or order spreads
-    over partitions. ``dedupe=False`` keeps one row per raw row.
+    over partitions, and copies collapse map-side before the shuffle.
+    ``dedupe=False`` keeps one row per raw row.
     """
-    lines = order_line_columns(raw)
-    return lines.dropDuplicates(LINE_COLUMNS) if dedupe else lines
+    lines = order_line_columns(raw, strict)
+    return dedupe_rows(lines, LINE_COLUMNS) if dedupe else lines
 
 
-def delivery_columns(raw: DataFrame) -> DataFrame:
+def delivery_columns(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Typed courier rows, one per raw row (no collapsing).
 
-    Text is trimmed. A 'null' in any of pickup time, distance or duration
-    nulls all three (a real NULL does not); then '' and 'null' mean NULL.
+    A 'null' in any of pickup time, distance or duration nulls all three (a
+    real NULL does not); then text is trimmed and '' and 'null' mean NULL.
     Distance keeps its leading decimal number (km), duration its leading
     whole number (minutes); no unit conversion.
     """
-    t = {c: strip_ws(c) for c in MEASURE_COLUMNS + ["cancellation"]}
-    any_null_text = F.lit(False)
-    for c in MEASURE_COLUMNS:
-        any_null_text = any_null_text | F.coalesce(t[c] == "null", F.lit(False))
-    kept = {c: F.when(~any_null_text, null_if_nothing(t[c])) for c in MEASURE_COLUMNS}
-    return raw.select(
-        "order_id", "runner_id",
-        parse_timestamp(kept["pickup_time"]).alias("pickup_time"),
-        leading_decimal(kept["distance"]).alias("distance"),
-        leading_integer(kept["duration"]).alias("duration"),
-        null_if_nothing(t["cancellation"]).alias("cancellation"))
-
-
-def clean_deliveries(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+    rows = null_together(raw, MEASURE_COLUMNS)
+    rows = normalize_nulls(rows, MEASURE_COLUMNS + ["cancellation"])
+    rows = parse_measures(rows, {"pickup_time": "timestamp", "distance": "decimal",
+                                 "duration": "integer"}, strict)
+    return rows.select(*DELIVERY_COLUMNS)
+
+
+def clean_deliveries(raw: DataFrame, dedupe: bool = True, strict: bool = False) -> DataFrame:
     """Courier rows as typed deliveries; rows identical after cleaning collapse."""
-    rows = delivery_columns(raw)
-    return rows.dropDuplicates(DELIVERY_COLUMNS) if dedupe else rows
+    rows = delivery_columns(raw, strict)
+    return dedupe_rows(rows, DELIVERY_COLUMNS) if dedupe else rows
 
 
 def clean_recipes(raw: DataFrame) -> DataFrame:
     """One row per distinct (pizza_id, topping_id) of the recipe texts."""
-    return (raw.select("pizza_id", F.explode(parse_id_list("toppings")).alias("topping_id"))
-            .dropDuplicates(["pizza_id", "topping_id"]))
+    return explode_id_list(raw, "pizza_id", "toppings", "topping_id")
 
 
 def clean_products(raw: DataFrame, renames: dict[int, str] | None = None) -> DataFrame:
     """One display name per product id: trimmed, least by code point, renamed."""
     renames = PRODUCT_RENAMES if renames is None else renames
     names = raw.groupBy("pizza_id").agg(F.min(strip_ws("pizza_name")).alias("pizza_name"))
-    name = F.col("pizza_name")
-    for pid, new_name in renames.items():
-        name = F.when(F.col("pizza_id") == pid, F.lit(new_name)).otherwise(name)
-    return names.select("pizza_id", name.alias("pizza_name"))
+    return recode_values(names, "pizza_id", "pizza_name", renames)
 
 
 def topping_names(raw: DataFrame) -> DataFrame:

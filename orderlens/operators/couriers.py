@@ -35,16 +35,19 @@ def successful_deliveries(deliveries: DataFrame) -> DataFrame:
             .groupBy("runner_id").agg(F.count_distinct("order_id").alias("n")))
 
 
-def _distance_pairs(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """(customer_id, distance units): one pair per line and delivery row with a distance."""
+def _distance_sums(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """customer_id, units, n over every (line, delivery row with a distance) pair.
+
+    Lines are first counted per (order, customer), so the join meets at most
+    a few rows per order however many lines it has, and each delivery row's
+    distance is weighted by its order's line count.
+    """
     rows = deliveries.where(F.col("distance").isNotNull()).select(
         "order_id", to_units("distance").alias("units"))
-    return lines.select("order_id", "customer_id").join(rows, "order_id")
-
-
-def _distance_sums(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return (_distance_pairs(lines, deliveries).groupBy("customer_id")
-            .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("n")))
+    per_order = lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("k"))
+    pairs = per_order.join(rows, "order_id")
+    return pairs.groupBy("customer_id").agg(
+        F.sum(F.col("units") * F.col("k")).alias("units"), F.sum("k").alias("n"))
 
 
 def _unit_den(n: Column, decimals: int = UNIT_DECIMALS) -> Column:
@@ -215,11 +218,13 @@ def prep_time_per_item(prep: DataFrame) -> DataFrame:
                         (F.col("my") - slope * F.col("mx")).alias("intercept"))
 
 
-def delivery_duration_percentiles(deliveries: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def delivery_duration_percentiles(deliveries: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """runner_id, p50, p90: approximate percentiles of delivered durations.
 
     ``percentile_approx`` merges bounded sketches map-side, so a courier
-    with a third of all rows never gathers its durations in one task.
+    with a third of all rows never gathers its durations in one task. The
+    rank error is at most n / ``accuracy`` (0.1% at the default), well inside
+    a 1% tolerance, and the sketch per courier and task stays small.
     """
     rows = deliveries.where(_delivered() & F.col("runner_id").isNotNull()
                             & F.col("duration").isNotNull())

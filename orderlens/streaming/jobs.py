@@ -165,9 +165,14 @@ def _work(spark: SparkSession, job: str, root: str) -> str:
     return work_dir(spark, job, root)
 
 
+# Files read per micro-batch by the jobs over a dataset root, so a large
+# backlog is worked off in bounded batches.
+FILES_PER_TRIGGER = 1000
+
+
 def _raw_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     folder, file_filter = stream_source(spark, root, name)
-    return read_stream(spark, folder, name, file_filter)
+    return read_stream(spark, folder, name, file_filter, FILES_PER_TRIGGER)
 
 
 def stream_clean_order_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -91,3 +91,27 @@ def test_safe_corr(spark):
     single = spark.createDataFrame([(1, 2.0)], "x int, y double")
     assert single.agg(safe_corr("x", "y").alias("r")).first().r is None
     assert single.where(F.lit(False)).agg(safe_corr("x", "y").alias("r")).first().r is None
+
+
+def test_strict_parsing_raises_on_junk(spark):
+    import pytest
+    from orderlens.operators.cleaning import parse_id_lists, parse_measures
+    clean = spark.createDataFrame([("1, 2",), ("null",), ("",), (None,)], "v string")
+    assert [r.v for r in parse_id_lists(clean, ["v"], strict=True).collect()] == [[1, 2], [], [], []]
+    junk = spark.createDataFrame([("1, x",)], "v string")
+    with pytest.raises(Exception, match="unparseable id list"):
+        parse_id_lists(junk, ["v"], strict=True).collect()
+    assert parse_id_lists(junk, ["v"]).first().v == [1]
+    measures = spark.createDataFrame([("12 mins",), (None,)], "v string")
+    assert [r.v for r in parse_measures(measures, {"v": "integer"}, strict=True).collect()] == [12, None]
+    unknown = spark.createDataFrame([("unknown",)], "v string")
+    with pytest.raises(Exception, match="unparseable v"):
+        parse_measures(unknown, {"v": "integer"}, strict=True).collect()
+
+
+def test_null_together_then_normalize(spark):
+    from orderlens.operators.cleaning import normalize_nulls, null_together
+    df = spark.createDataFrame([(" null", "5km", "10"), (None, "5km", ""), ("x", "y", "z ")],
+                               "a string, b string, c string")
+    out = normalize_nulls(null_together(df, ["a", "b", "c"]), ["a", "b", "c"]).collect()
+    assert [tuple(r) for r in out] == [(None, None, None), (None, "5km", None), ("x", "y", "z")]
