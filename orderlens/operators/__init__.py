@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: cleaning, quality checks and business figures."""

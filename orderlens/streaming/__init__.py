@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep clean tables and running results current."""
