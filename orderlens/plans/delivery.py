@@ -133,47 +133,57 @@ def _t(spark: SparkSession, root: str) -> DeliveryTables:
 # ------------------------------------------------------------ cleaning jobs
 
 def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order lines as typed lines with id lists; identical lines collapse."""
     return _t(spark, root).lines
 
 
 def clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Raw courier rows as typed deliveries; identical rows collapse."""
     return _t(spark, root).deliveries
 
 
 def clean_recipes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product and standard ingredient id."""
     return _t(spark, root).recipes
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
+    """One display name per product id."""
     return _t(spark, root).products
 
 
 # ------------------------------------------------------------- quality jobs
 
 def order_line_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned order lines held by two or more raw rows, with their count."""
     lines = cleaning.order_line_columns(read_raw(spark, root, "customer_orders"))
     return quality.duplicate_groups(lines, cleaning.LINE_COLUMNS)
 
 
 def delivery_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Raw courier rows stored more than once exactly as typed."""
     return quality.duplicate_groups(read_raw(spark, root, "runner_orders"), cleaning.DELIVERY_COLUMNS)
 
 
 def topping_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Ingredient ids that are NULL or on several rows."""
     return topping_key_check(read_raw(spark, root, "pizza_toppings"))
 
 
 def recipe_topping_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Recipe ingredients missing from the ingredient list."""
     t = _t(spark, root)
     return recipe_topping_check(t.recipes, t.raw("pizza_toppings"))
 
 
 def delivery_order_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids with courier rows but no order lines."""
     counts = quality.count_by(read_raw(spark, root, "runner_orders"), "order_id", "n_rows")
     return quality.missing_parents(counts, read_raw(spark, root, "customer_orders"), "order_id")
 
 
 def orders_missing_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with lines but no courier row yet."""
     raw = read_raw(spark, root, "customer_orders")
     missing = quality.missing_parents(raw, read_raw(spark, root, "runner_orders"), "order_id")
     return missing.groupBy("order_id").agg(
@@ -182,17 +192,20 @@ def orders_missing_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_product_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Product ids of clean lines that have no product name."""
     t = _t(spark, root)
     counts = quality.count_by(t.lines, "pizza_id", "n_lines")
     return quality.missing_parents(counts, t.raw("pizza_names"), "pizza_id")
 
 
 def purchase_product_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Product ids bought that the menu does not list."""
     counts = quality.count_by(read_raw(spark, root, "purchases"), "product_id", "n_rows")
     return quality.missing_parents(counts, read_raw(spark, root, "menu"), "product_id")
 
 
 def member_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with several member rows."""
     members = read_raw(spark, root, "members").select(
         strip_ws("customer_id").alias("customer_id"), "join_date")
     return (members.groupBy("customer_id")
@@ -203,196 +216,238 @@ def member_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type, NULL and sentinel counts per column of the raw courier table."""
     return quality.profile_columns(read_raw(spark, root, "runner_orders"))
 
 
 def raw_order_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type, NULL and sentinel counts per column of the raw order-line table."""
     return quality.profile_columns(read_raw(spark, root, "customer_orders"))
 
 
 # -------------------------------------------------------------- volume jobs
 
 def items_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Number of clean order lines, cancelled orders included."""
     return orders.items_ordered(_t(spark, root).lines)
 
 
 def unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Number of different delivery customers."""
     return orders.unique_customers(read_raw(spark, root, "customer_orders"))
 
 
 def approx_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of different delivery customers (HyperLogLog sketch)."""
     return orders.approx_unique_customers(read_raw(spark, root, "customer_orders"))
 
 
 def unique_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Number of different orders."""
     return orders.unique_orders(read_raw(spark, root, "customer_orders"))
 
 
 def customer_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per customer and product name."""
     t = _t(spark, root)
     return orders.customer_product_counts(t.lines, t.products)
 
 
 def largest_order(spark: SparkSession, root: str) -> DataFrame:
+    """Most lines in one order, delivered or not."""
     return orders.largest_order(_t(spark, root).lines)
 
 
 def largest_delivered_order(spark: SparkSession, root: str) -> DataFrame:
+    """Most lines in one delivered order."""
     t = _t(spark, root)
     return orders.largest_delivered_order(t.lines, t.delivery_rows)
 
 
 def orders_with_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, orders with at least one changed line."""
     return orders.orders_with_changes(_t(spark, root).lines)
 
 
 def orders_without_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, orders with at least one unchanged line."""
     return orders.orders_without_changes(_t(spark, root).lines)
 
 
 def delivered_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, delivered changed lines against unchanged ones."""
     t = _t(spark, root)
     return orders.delivered_change_counts(t.lines, t.delivery_rows)
 
 
 def delivered_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines per product name."""
     t = _t(spark, root)
     return orders.delivered_by_product(t.lines, t.delivery_rows, t.products)
 
 
 def delivered_with_both_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines with both an exclusion and an extra."""
     t = _t(spark, root)
     return orders.delivered_with_both_changes(t.lines, t.delivery_rows)
 
 
 def volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per hour of day, all dates together."""
     return orders.volume_by_hour(_t(spark, root).lines)
 
 
 def volume_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and lines per day of the week."""
     return orders.volume_by_weekday(_t(spark, root).lines)
 
 
 # ------------------------------------------------------------- courier jobs
 
 def successful_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders per courier."""
     return couriers.successful_deliveries(_t(spark, root).delivery_rows)
 
 
 def customer_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean distance per customer, weighted by lines, 2 decimals."""
     t = _t(spark, root)
     return couriers.customer_distance(t.lines, t.deliveries)
 
 
 def customer_distance_whole(spark: SparkSession, root: str) -> DataFrame:
+    """Mean distance per customer, weighted by lines, in whole km."""
     t = _t(spark, root)
     return couriers.customer_distance_whole(t.lines, t.deliveries)
 
 
 def customer_distance_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Mean distance per customer with each order counted once."""
     t = _t(spark, root)
     return couriers.customer_distance_by_order(t.lines, t.deliveries)
 
 
 def duration_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Longest minus shortest delivery duration in minutes."""
     return couriers.duration_spread(_t(spark, root).deliveries)
 
 
 def delivery_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Mean speed in km/h per order and courier."""
     return couriers.delivery_speed(_t(spark, root).deliveries)
 
 
 def delivery_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Whole percent of each courier's delivery rows not cancelled."""
     return couriers.delivery_success_rate(_t(spark, root).deliveries)
 
 
 def courier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per registered courier: assigned, delivered, km, speed, success."""
     t = _t(spark, root)
     return couriers.courier_scorecard(t.registry, t.deliveries)
 
 
 def delivery_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of each courier's durations."""
     return couriers.delivery_duration_percentiles(_t(spark, root).deliveries)
 
 
 def signups_by_iso_week(spark: SparkSession, root: str) -> DataFrame:
+    """Couriers registered per ISO week number, years merged."""
     return couriers.signups_by_iso_week(_t(spark, root).registry)
 
 
 def signups_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Couriers registered per 7-day period from 2021-01-01."""
     return couriers.signups_by_period(_t(spark, root).registry)
 
 
 def avg_pickup_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Mean clock minute of pickup per courier."""
     return couriers.avg_pickup_minute(_t(spark, root).deliveries)
 
 
 def avg_pickup_wait(spark: SparkSession, root: str) -> DataFrame:
+    """Mean minutes from order to pickup per courier, each order once."""
     t = _t(spark, root)
     return couriers.avg_pickup_wait(t.lines, t.delivery_rows)
 
 
 def pickup_before_order(spark: SparkSession, root: str) -> DataFrame:
+    """Orders picked up before they were placed, a clock or entry error."""
     t = _t(spark, root)
     return couriers.pickup_before_order(t.lines, t.delivery_rows)
 
 
 def order_prep_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: first order time, lines and minutes to the first pickup."""
     t = _t(spark, root)
     return couriers.order_prep_times(t.lines, t.delivery_rows)
 
 
 def prep_time_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of order size and preparation minutes over all orders."""
     return couriers.prep_time_correlation(order_prep_times(spark, root))
 
 
 def prep_time_per_item(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line of preparation minutes on order size."""
     return couriers.prep_time_per_item(order_prep_times(spark, root))
 
 
 # ---------------------------------------------------------- ingredient jobs
 
 def standard_ingredients(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's recipe as one readable list of names."""
     t = _t(spark, root)
     return ingredients.standard_ingredients(t.recipes, t.names)
 
 
 def extra_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each ingredient was added as an extra."""
     t = _t(spark, root)
     return ingredients.extra_counts(t.lines, t.names)
 
 
 def extra_counts_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    """How often each ingredient was added, per position in the extras list."""
     t = _t(spark, root)
     return ingredients.extra_counts(t.lines, t.names, by_slot=True)
 
 
 def exclusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each ingredient was excluded."""
     t = _t(spark, root)
     return ingredients.exclusion_counts(t.lines, t.names)
 
 
 def exclusion_counts_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    """How often each ingredient was excluded, per position in the list."""
     t = _t(spark, root)
     return ingredients.exclusion_counts(t.lines, t.names, by_slot=True)
 
 
 def most_common_extra(spark: SparkSession, root: str) -> DataFrame:
+    """The most added ingredients, ties kept."""
     t = _t(spark, root)
     return ingredients.most_common_extra(t.lines, t.names)
 
 
 def most_common_exclusion(spark: SparkSession, root: str) -> DataFrame:
+    """The most excluded ingredients, ties kept."""
     t = _t(spark, root)
     return ingredients.most_common_exclusion(t.lines, t.names)
 
 
 def ingredient_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Ingredients used in delivered items: recipe minus exclusions, plus extras."""
     t = _t(spark, root)
     return ingredients.ingredient_usage(t.lines, t.delivery_rows, t.recipes, t.names)
 
 
 def order_item_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One readable label per order line: product, exclusions, extras."""
     t = _t(spark, root)
     return ingredients.order_item_labels(t.lines, t.products, t.names)
 
@@ -400,31 +455,37 @@ def order_item_labels(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- pricing jobs
 
 def revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Money from delivered items at fixed prices per product."""
     t = _t(spark, root)
     return pricing.revenue(t.lines, t.delivery_rows, t.products)
 
 
 def revenue_with_surcharge(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue plus 1 per item with extra cheese (ingredient 4)."""
     t = _t(spark, root)
     return pricing.revenue_with_surcharge(t.lines, t.delivery_rows, t.products)
 
 
 def revenue_with_extras(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue plus 1 for every extra."""
     t = _t(spark, root)
     return pricing.revenue_with_extras(t.lines, t.delivery_rows, t.products)
 
 
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered items and revenue per product."""
     t = _t(spark, root)
     return pricing.product_revenue(t.lines, t.delivery_rows, t.products)
 
 
 def daily_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per order day: orders, lines, delivered and cancelled orders, amount."""
     t = _t(spark, root)
     return pricing.daily_delivery_report(t.lines, t.delivery_rows, t.products)
 
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per delivery customer: orders, lines, delivered lines, amount, first and last order."""
     t = _t(spark, root)
     return pricing.customer_order_summary(t.lines, t.delivery_rows, t.products)
 

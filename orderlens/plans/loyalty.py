@@ -46,94 +46,113 @@ def load_loyalty_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Total menu price of each customer's purchases; off-menu purchases are left out."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.customer_spend(t.purchases, t.menu)
 
 
 def visit_days(spark: SparkSession, root: str) -> DataFrame:
+    """Number of different days each customer bought anything."""
     return loyalty.visit_days(raw_loyalty_tables(spark, root).purchases)
 
 
 def first_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """The items each customer bought on their first day of purchase, repeats kept."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.first_purchases(t.purchases, t.menu)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The most bought menu name and its count; ties go to the least name."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.top_products(t.purchases, t.menu)
 
 
 def top_customer_products(spark: SparkSession, root: str) -> DataFrame:
+    """The three customer and item pairs bought most, ranked 1 to 3."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.top_customer_products(t.purchases, t.menu)
 
 
 def favourite_products(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's most bought item names, ties kept."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.favourite_products(t.purchases, t.menu)
 
 
 def first_after_join(spark: SparkSession, root: str) -> DataFrame:
+    """What each member bought on their first purchase day after the join day."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.first_after_join(t.purchases, t.menu, t.members)
 
 
 def purchases_before_join(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct items, dates and prices members bought before joining."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.purchases_before_join(t.purchases, t.menu, t.members)
 
 
 def last_before_join(spark: SparkSession, root: str) -> DataFrame:
+    """The items of each member's last purchase day before joining."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.last_before_join(t.purchases, t.menu, t.members)
 
 
 def spend_before_join(spark: SparkSession, root: str) -> DataFrame:
+    """Items bought and amount spent by each member before joining."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.spend_before_join(t.purchases, t.menu, t.members)
 
 
 def loyalty_points(spark: SparkSession, root: str) -> DataFrame:
+    """Points of every customer: 10 per unit spent, 20 for sushi."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.loyalty_points(t.purchases, t.menu)
 
 
 def member_points(spark: SparkSession, root: str) -> DataFrame:
+    """Members' doubled points from joining up to 2021-01-31 (exclusive)."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.member_points(t.purchases, t.menu, t.members)
 
 
 def promo_points(spark: SparkSession, root: str) -> DataFrame:
+    """Members' points through 2021-01-31 with a double first week and double sushi otherwise."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.promo_points(t.purchases, t.menu, t.members)
 
 
 def membership_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every matched purchase with whether the buyer was a member that day."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.membership_ledger(t.purchases, t.menu, t.members)
 
 
 def ranked_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The membership ledger with a date rank on each customer's member purchases."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.ranked_ledger(t.purchases, t.menu, t.members)
 
 
 def customer_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per purchasing customer: visits, purchases, spend, points, join date."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.customer_scorecard(t.purchases, t.menu, t.members)
 
 
 def member_before_after(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's items and spend before joining against from the join day on."""
     t = raw_loyalty_tables(spark, root)
     return loyalty.member_before_after(t.purchases, t.menu, t.members)
 
 
 def monthly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers per month and how many of them buy again the following month."""
     return loyalty.monthly_retention(raw_loyalty_tables(spark, root).purchases)
 
 
 def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of different buyers per day (HyperLogLog sketch)."""
     return loyalty.approx_daily_buyers(raw_loyalty_tables(spark, root).purchases)
 
 
