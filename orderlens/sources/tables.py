@@ -23,33 +23,36 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_raw_stream(spark: SparkSession, source: str, name: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream read of raw table ``name`` from a folder that receives files.
+# Entries a folder written by Spark's Parquet writer may hold.
+_TABLE_ENTRY_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_spark_metadata", ".")
 
-    New Parquet files dropped into ``source`` become new micro-batches; the
-    declared schema is required because a stream cannot infer one safely.
-    """
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+
+def _is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is absent or holds only what a Spark table write leaves."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return True
+    if not fs.getFileStatus(hpath).isDirectory():
+        return False
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return all(name.startswith(_TABLE_ENTRY_PREFIXES) for name in names)
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``, whole.
 
-    Never call this with a path that ``df`` itself reads from: Spark would
-    delete the input before reading it.
+    Only a folder that holds nothing but a previous table write is replaced;
+    any other file or folder at ``path`` makes the write fail instead of
+    being deleted. Never call this with a path that ``df`` itself reads
+    from: Spark would delete the input before reading it.
     """
+    if not _is_replaceable(df.sparkSession, path):
+        raise FileExistsError(f"{path} exists and is not a table this library wrote; not replacing it")
     df.write.mode("overwrite").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by :func:`write_table` or a file sink."""
     return spark.read.parquet(path)
-
-
-def count_rows(spark: SparkSession, path: str) -> int:
-    """Row count of a written table (answered from Parquet footers)."""
-    return spark.read.parquet(path).count()

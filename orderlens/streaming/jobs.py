@@ -30,7 +30,7 @@ from orderlens.operators import cleaning
 from orderlens.operators.pricing import price_of
 from orderlens.sources.schemas import RAW_SCHEMAS
 from orderlens.session import work_dir
-from orderlens.sources.tables import read_raw, read_table, table_path
+from orderlens.sources.tables import read_raw, read_table, table_path, write_table
 
 
 def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
@@ -73,7 +73,7 @@ def _append_parquet(df: DataFrame, out: str, checkpoint: str) -> None:
 
 def _replace_each_batch(df: DataFrame, out: str, checkpoint: str) -> None:
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        write_table(batch, out)
     _run(df.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
 
 

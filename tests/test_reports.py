@@ -32,3 +32,23 @@ def test_prepare_is_repeatable_and_keeps_checks(spark, small, scratch):
     assert {r.table_name for r in first} == {"lines", "deliveries", "recipes", "products", "toppings", "couriers"}
     orphans = read_table(spark, f"{scratch}/checks/recipe_topping_orphans")
     assert orphans.count() == delivery.recipe_topping_orphans(spark, small).count()
+
+
+def test_writes_never_replace_foreign_folders(spark, small, scratch):
+    import os
+
+    import pytest
+
+    from orderlens.sources.tables import write_table
+    keep = os.path.join(scratch, "notes")
+    os.makedirs(keep)
+    with open(os.path.join(keep, "keep.txt"), "w") as f:
+        f.write("made up for the test")
+    df = spark.range(3)
+    with pytest.raises(FileExistsError):
+        write_table(df, keep)
+    assert os.path.exists(os.path.join(keep, "keep.txt"))
+    table = os.path.join(scratch, "table")
+    write_table(df, table)
+    write_table(spark.range(5), table)
+    assert spark.read.parquet(table).count() == 5
