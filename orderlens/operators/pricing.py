@@ -44,28 +44,37 @@ def _amount_row(priced: DataFrame, extra: Column | None = None) -> DataFrame:
     return priced.agg(amount.alias("amount")).select("amount", dollars("amount").alias("revenue"))
 
 
-def revenue(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
+def revenue(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
+            prices: dict[str, int] | None = None, default_price: int = DEFAULT_PRICE) -> DataFrame:
     """amount, revenue: prices of all delivered lines, and as '$<amount>'."""
-    return _amount_row(priced_lines(delivered_lines(lines, deliveries), products))
+    priced = priced_lines(delivered_lines(lines, deliveries), products, prices, default_price)
+    return _amount_row(priced)
 
 
 def revenue_with_surcharge(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
-                           topping_id: int = SURCHARGE_TOPPING, fee: int = EXTRA_FEE) -> DataFrame:
+                           topping_id: int = SURCHARGE_TOPPING, fee: int = EXTRA_FEE,
+                           prices: dict[str, int] | None = None,
+                           default_price: int = DEFAULT_PRICE) -> DataFrame:
     """Revenue plus ``fee`` per delivered line whose extras hold ``topping_id``."""
     charge = F.when(F.array_contains("extras", F.lit(topping_id)), F.lit(fee)).otherwise(0)
-    return _amount_row(priced_lines(delivered_lines(lines, deliveries), products), charge)
+    priced = priced_lines(delivered_lines(lines, deliveries), products, prices, default_price)
+    return _amount_row(priced, charge)
 
 
 def revenue_with_extras(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
-                        fee: int = EXTRA_FEE) -> DataFrame:
+                        fee: int = EXTRA_FEE, prices: dict[str, int] | None = None,
+                        default_price: int = DEFAULT_PRICE) -> DataFrame:
     """Revenue plus ``fee`` for every extra on a delivered line, repeats included."""
     charge = F.size("extras") * fee
-    return _amount_row(priced_lines(delivered_lines(lines, deliveries), products), charge)
+    priced = priced_lines(delivered_lines(lines, deliveries), products, prices, default_price)
+    return _amount_row(priced, charge)
 
 
-def product_revenue(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
+def product_revenue(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
+                    prices: dict[str, int] | None = None,
+                    default_price: int = DEFAULT_PRICE) -> DataFrame:
     """pizza_id, pizza_name, n_items, amount of delivered lines per product."""
-    priced = priced_lines(delivered_lines(lines, deliveries), products)
+    priced = priced_lines(delivered_lines(lines, deliveries), products, prices, default_price)
     return priced.groupBy("pizza_id", "pizza_name").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("amount"))
 

@@ -140,3 +140,13 @@ def test_key_checks_find_null_duplicate_and_orphan_keys(spark):
     recipes = cleaning.clean_recipes(raw(spark, "pizza_recipes", [(1, "1, 9"), (2, " x ")]))
     orphans = quality.missing_parents(recipes, toppings, "topping_id").collect()
     assert [(r.pizza_id, r.topping_id) for r in orphans] == [(1, 9)]
+
+
+def test_prices_are_parameters(spark):
+    lines = cleaning.clean_order_lines(raw(spark, "customer_orders", [
+        (1, 9, 1, "", "", T(2021, 1, 1, 12, 0)), (1, 9, 2, "", "", T(2021, 1, 1, 12, 0))]))
+    deliveries = cleaning.clean_deliveries(raw(spark, "runner_orders", [
+        (1, 1, "2021-01-01 12:10:00", "2", "10", None)]))
+    products = cleaning.clean_products(raw(spark, "pizza_names", [(1, "x"), (2, "Vegetarian")]))
+    got = pricing.revenue(lines, deliveries, products, prices={"Meat Lovers": 20}, default_price=5).first()
+    assert tuple(got) == (25, "$25")
