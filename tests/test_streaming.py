@@ -82,16 +82,18 @@ def out(scratch):
     return os.path.join(scratch, "out")
 
 
-def test_clean_order_lines_stream(spark, small, scratch, out):
-    feed = Feed(small, scratch, ["customer_orders"], ["order_time"])
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_clean_order_lines_stream(spark, data_dir, dataset, scratch, out):
+    feed = Feed(os.path.join(data_dir, dataset), scratch, ["customer_orders"], ["order_time"])
     _two_waves(feed, ["customer_orders"], lambda: jobs.run_clean_order_lines(
         feed.stream(spark, "customer_orders"), out, f"{scratch}/ck"))
     expected = cleaning.clean_order_lines(read_raw(spark, feed.whole, "customer_orders"))
     assert _rows(read_table(spark, out)) == _rows(expected)
 
 
-def test_clean_deliveries_stream(spark, small, scratch, out):
-    feed = Feed(small, scratch, ["runner_orders"], ["order_id"])
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_clean_deliveries_stream(spark, data_dir, dataset, scratch, out):
+    feed = Feed(os.path.join(data_dir, dataset), scratch, ["runner_orders"], ["order_id"])
     _two_waves(feed, ["runner_orders"], lambda: jobs.run_clean_deliveries(
         feed.stream(spark, "runner_orders"), out, f"{scratch}/ck"))
     expected = cleaning.clean_deliveries(read_raw(spark, feed.whole, "runner_orders"))
