@@ -52,3 +52,21 @@ def test_writes_never_replace_foreign_folders(spark, small, scratch):
     write_table(df, table)
     write_table(spark.range(5), table)
     assert spark.read.parquet(table).count() == 5
+
+
+def test_loyalty_tables_round_trip(spark, odd, scratch):
+    import pyarrow.parquet as pq
+
+    written = loyalty.write_loyalty_tables(spark, odd, scratch)
+    raw = pq.read_table(f"{odd}/members.parquet").to_pylist()
+    earliest = {}
+    for r in raw:
+        if r["join_date"] is not None:
+            code = r["customer_id"].strip(" \t\n\r\f\v")
+            earliest[code] = min(earliest.get(code, r["join_date"]), r["join_date"])
+    assert {r.customer_id: r.join_date for r in written.members.collect()} == earliest
+    assert written.members.count() == len(earliest)
+    assert written.purchases.count() == pq.read_metadata(f"{odd}/purchases.parquet").num_rows
+    assert written.purchases.where("customer_id != trim(customer_id)").count() == 0
+    assert sorted(map(tuple, written.menu.collect())) == sorted(
+        tuple(r.values()) for r in pq.read_table(f"{odd}/menu.parquet").to_pylist())
