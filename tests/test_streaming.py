@@ -129,9 +129,11 @@ def test_volume_by_hour_stream(spark, small, scratch, out):
     assert _rows(read_table(spark, out)) == _rows(expected)
 
 
-def test_delivered_revenue_stream(spark, small, scratch, out):
-    feed = Feed(small, scratch, ["customer_orders", "runner_orders"], ["order_time", "order_id"])
-    products = cleaning.clean_products(read_raw(spark, small, "pizza_names"))
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_delivered_revenue_stream(spark, data_dir, dataset, scratch, out):
+    root = os.path.join(data_dir, dataset)
+    feed = Feed(root, scratch, ["customer_orders", "runner_orders"], ["order_time", "order_id"])
+    products = cleaning.clean_products(read_raw(spark, root, "pizza_names"))
 
     def run():
         jobs.run_delivered_lines(feed.stream(spark, "customer_orders"), feed.stream(spark, "runner_orders"),
