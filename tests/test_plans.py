@@ -41,3 +41,17 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_filters_reach_the_scan(spark, small):
     plan = _plan(delivery.orders_missing_delivery(spark, small))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
+
+
+# The one window without a partition key numbers the k rows left after a
+# top-k limit.
+WHOLE_TABLE_WINDOWS = {"top_customer_products"}
+
+
+@pytest.mark.parametrize("name,fn", list(_jobs()), ids=[n for n, _ in _jobs()])
+def test_windows_are_partitioned(spark, small, name, fn):
+    plan = _plan(fn(spark, small))
+    for line in plan.splitlines():
+        if "Window [" in line and "], [], [" in line:
+            assert name in WHOLE_TABLE_WINDOWS, (name, line.strip()[:120])
+            assert "TakeOrderedAndProject" in plan or "limit" in plan.lower()
