@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal places kept when a double measure is turned into integer units.
-UNIT_DECIMALS = 10
+# Decimal places kept when a double measure is turned into integer units: all
+# that the shortest text of a double from 0.1 up has.
+UNIT_DECIMALS = 16
+# Decimal places of quotients that are summed, and of their mean before it is
+# rounded for good. The gap absorbs what rounding the quotients added up to.
+FINE_DECIMALS = 15
+SETTLED_DECIMALS = 12
 
 
 def _col(c: Column | str) -> Column:
@@ -23,11 +28,12 @@ def to_units(c: Column | str, decimals: int = UNIT_DECIMALS) -> Column:
     """A double measure as an exact integer number of 10^-decimals units.
 
     The double goes through its shortest decimal text (23.4 stays 23.4), so
-    the units are the value as written, not its binary approximation.
+    the units are the value as written, not its binary approximation. A value
+    with more whole digits than a decimal holds gives NULL, as an unknown one.
     """
-    scaled = _col(c).cast(f"decimal({38 - decimals - 2},{decimals})")
+    scaled = _col(c).try_cast(f"decimal(38,{decimals})")
     factor = F.lit(10 ** decimals).cast(f"decimal({decimals + 1},0)")
-    return (scaled * factor).cast("decimal(38,0)")
+    return F.try_multiply(scaled, factor).try_cast("decimal(38,0)")
 
 
 def int_div(a: Column, b: Column) -> Column:
@@ -54,6 +60,28 @@ def rounded_units_half_up(num: Column | str, den: Column | str, scale: int = 2)
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
 
+def fine_quotient(units: Column | str, den: Column | str) -> Column:
+    """units / den, rounded to the nearest 10^-FINE_DECIMALS, as an integer."""
+    den = _col(den).cast("decimal(38,0)") * F.lit(10 ** (UNIT_DECIMALS - FINE_DECIMALS))
+    return rounded_units_half_up(units, den, 0)
+
+
+def mean_of_quotients(total: Column | str, n: Column | str, scale: int = 2) -> Column:
+    """The mean of ``n`` fine quotients that add up to ``total``, halves away from zero.
+
+    Thirds and sevenths have no finite decimals, so their sum is off by a little.
+    Rounding the mean to a coarser place first restores exact ties.
+    """
+    den = _col(n).cast("decimal(38,0)") * F.lit(10 ** FINE_DECIMALS).cast("decimal(38,0)")
+    settled = rounded_units_half_up(total, den, SETTLED_DECIMALS)
+    return ratio_round_half_up(settled, F.lit(10 ** SETTLED_DECIMALS), scale)
+
+
+def varies(c: Column | str) -> Column:
+    """Aggregate: whether a column has two different values."""
+    return F.max(_col(c)) > F.min(_col(c))
+
+
 def units_to_double(units: Column, scale: int) -> Column:
     """An exact integer count of 10^-scale units as the nearest double.
 
@@ -75,7 +103,7 @@ def exact_sum_double(c: Column | str) -> Column:
     The value does not depend on partitioning or row order, unlike a
     floating-point sum.
     """
-    return F.sum(_col(c).cast("decimal(26,10)")).cast("string").cast("double")
+    return F.sum(_col(c).try_cast("decimal(30,14)")).cast("string").cast("double")
 
 
 def ratio_round_half_even(num: Column | str, den: Column | str, scale: int = 0) -> Column:
@@ -101,6 +129,7 @@ def safe_corr(x: Column | str, y: Column | str) -> Column:
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
     r = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
-    r = F.when(~F.isnan(r), r)
+    # Partial deviations of equal values can merge to a little over zero.
+    r = F.when(varies(xs) & varies(ys) & ~F.isnan(r), r)
     # greatest/least skip NULLs, so clip only a known value.
     return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

@@ -17,8 +17,8 @@ WHITESPACE = " \t\n\r\f\u000b"
 NOTHING = ("", "null")
 
 # One comma-separated token that is a plain base-10 integer, allowing white
-# space around it. At most 18 digits, so every match fits a bigint.
-_ID_TOKEN = r"(?:^|,)\s*([0-9]{1,18})\s*(?=,|$)"
+# space around it.
+_ID_TOKEN = r"(?:^|,)\s*([0-9]+)\s*(?=,|$)"
 _LEADING_DECIMAL = r"^([0-9]*\.?[0-9]+)"
 _LEADING_INTEGER = r"^([0-9]+)"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -43,10 +43,10 @@ def parse_id_list(c: Column | str) -> Column:
     """Comma-separated ids as ``array<bigint>``, never NULL.
 
     Tokens are trimmed; tokens that are not plain base-10 integers are
-    dropped; the rest keep their written order and repeats. NULL, '' and
-    'null' give an empty list. One regular-expression pass, no lambdas.
+    dropped, and so are integers too large for a bigint; the rest keep their
+    written order and repeats. NULL, '' and 'null' give an empty list.
     """
-    ids = F.regexp_extract_all(_col(c), F.lit(_ID_TOKEN), 1).cast("array<bigint>")
+    ids = F.array_compact(F.regexp_extract_all(_col(c), F.lit(_ID_TOKEN), 1).try_cast("array<bigint>"))
     return F.coalesce(ids, F.array().cast("array<bigint>"))
 
 
@@ -57,9 +57,9 @@ def leading_decimal(c: Column | str) -> Column:
 
 
 def leading_integer(c: Column | str) -> Column:
-    """The whole number at the start of the text as int, else NULL."""
+    """The whole number at the start of the text as int; NULL without one or if it doesn't fit."""
     text = F.regexp_extract(_col(c), _LEADING_INTEGER, 1)
-    return F.when((text != "") & (F.length(text) <= 9), text).cast("int")
+    return F.when(text != "", text).try_cast("int")
 
 
 def parse_timestamp(c: Column | str) -> Column:

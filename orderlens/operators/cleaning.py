@@ -43,7 +43,7 @@ def null_together(df: DataFrame, cols: list[str], sentinel: str = "null") -> Dat
 def _junk_tokens(c: str) -> Column:
     """Number of non-empty comma tokens of ``c`` that are not plain integers."""
     tokens = F.transform(F.split(F.col(c), ","), lambda t: strip_ws(t))
-    junk = F.filter(tokens, lambda t: (t != "") & ~t.rlike("^[0-9]{1,18}$"))
+    junk = F.filter(tokens, lambda t: (t != "") & ~(t.rlike("^[0-9]+$") & t.try_cast("bigint").isNotNull()))
     return F.when(strip_ws(c).isin(*NOTHING) | F.col(c).isNull(), 0).otherwise(F.size(junk))
 
 

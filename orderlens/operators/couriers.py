@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import (
-    UNIT_DECIMALS, int_div, ratio_round_half_even,
-    ratio_round_half_up, rounded_units_half_up, safe_corr, to_units)
+    UNIT_DECIMALS, fine_quotient, mean_of_quotients, ratio_round_half_even,
+    ratio_round_half_up, rounded_units_half_up, safe_corr, to_units, varies)
 from orderlens.operators.common import lit_date
 
-# Fractional digits kept for per-row quotients (speeds, per-order means).
-FINE_DECIMALS = 18
 # Start of the first signup period.
 PERIOD_ANCHOR = _dt.date(2021, 1, 1)
 PERIOD_DAYS = 7
@@ -72,15 +70,11 @@ def customer_distance_by_order(lines: DataFrame, deliveries: DataFrame) -> DataF
     """customer_id, avg_km: mean over a customer's orders of each order's mean distance."""
     per_order = (deliveries.where(F.col("distance").isNotNull()).groupBy("order_id")
                  .agg(F.sum(to_units("distance")).alias("units"), F.count(F.lit(1)).alias("k")))
-    # Order mean in 10^-18 km (exact when an order has one distance).
-    fine = int_div(F.col("units") * F.lit(10 ** (FINE_DECIMALS - UNIT_DECIMALS)), F.col("k"))
-    order_km = per_order.select("order_id", fine.alias("fine"))
+    order_km = per_order.select("order_id", fine_quotient("units", "k").alias("fine"))
     orders = lines.select("customer_id", "order_id").distinct()
     sums = (orders.join(order_km, "order_id").groupBy("customer_id")
             .agg(F.sum("fine").alias("fine"), F.count(F.lit(1)).alias("n")))
-    return sums.select("customer_id",
-                       ratio_round_half_up("fine", _unit_den(F.col("n"), FINE_DECIMALS), 2)
-                       .alias("avg_km"))
+    return sums.select("customer_id", mean_of_quotients("fine", "n").alias("avg_km"))
 
 
 def duration_spread(deliveries: DataFrame) -> DataFrame:
@@ -89,10 +83,9 @@ def duration_spread(deliveries: DataFrame) -> DataFrame:
 
 
 def _fine_speed() -> Column:
-    """km/h of a row in 10^-18 units: distance x 60 / duration, NULL when unknown."""
+    """km/h of a row as a fine quotient: distance x 60 / duration, NULL when unknown."""
     ok = F.col("distance").isNotNull() & F.col("duration").isNotNull() & (F.col("duration") > 0)
-    scaled = to_units("distance") * F.lit(60 * 10 ** (FINE_DECIMALS - UNIT_DECIMALS))
-    return F.when(ok, int_div(scaled, F.col("duration")))
+    return F.when(ok, fine_quotient(to_units("distance") * 60, "duration"))
 
 
 def delivery_speed(deliveries: DataFrame) -> DataFrame:
@@ -100,9 +93,7 @@ def delivery_speed(deliveries: DataFrame) -> DataFrame:
     speeds = deliveries.select("order_id", "runner_id", _fine_speed().alias("fine"))
     sums = speeds.groupBy("order_id", "runner_id").agg(
         F.sum("fine").alias("fine"), F.count("fine").alias("n"))
-    return sums.select("order_id", "runner_id",
-                       ratio_round_half_up("fine", _unit_den(F.col("n"), FINE_DECIMALS), 2)
-                       .alias("kmh"))
+    return sums.select("order_id", "runner_id", mean_of_quotients("fine", "n").alias("kmh"))
 
 
 def _success_pct(n_delivered_rows: Column, n_rows: Column) -> Column:
@@ -128,13 +119,13 @@ def courier_scorecard(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
     rows = deliveries.where(F.col("runner_id").isNotNull())
     pairs = rows.groupBy("runner_id", "order_id").agg(
         F.max(ok.cast("int")).alias("ok_any"),
-        F.sum(F.when(ok, F.col("distance").cast("decimal(26,10)"))).alias("km"),
+        F.sum(F.when(ok, F.col("distance").try_cast("decimal(30,14)"))).alias("km"),
         F.sum(F.when(ok, _fine_speed())).alias("fine"),
         F.count(F.when(ok, _fine_speed())).alias("n_speed"),
         F.count_if(ok).alias("ok_rows"), F.count(F.lit(1)).alias("n_rows"))
     stats = pairs.groupBy("runner_id").agg(
-        F.count(F.lit(1)).alias("n_assigned"),
-        F.sum("ok_any").cast("long").alias("n_delivered"),
+        F.count("order_id").alias("n_assigned"),
+        F.sum(F.when(F.col("order_id").isNotNull(), F.col("ok_any"))).cast("long").alias("n_delivered"),
         F.sum("km").cast("string").cast("double").alias("total_km"),
         F.sum("fine").alias("fine"), F.sum("n_speed").alias("n_speed"),
         F.sum("ok_rows").alias("ok_rows"), F.sum("n_rows").alias("n_rows"))
@@ -145,13 +136,14 @@ def courier_scorecard(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.coalesce("n_assigned", zero).alias("n_assigned"),
         F.coalesce("n_delivered", zero).alias("n_delivered"),
         "total_km",
-        ratio_round_half_up("fine", _unit_den(F.col("n_speed"), FINE_DECIMALS), 2).alias("avg_kmh"),
+        mean_of_quotients("fine", "n_speed").alias("avg_kmh"),
         _success_pct(F.col("ok_rows"), F.col("n_rows")).alias("pct"))
 
 
 def signups_by_iso_week(registry: DataFrame) -> DataFrame:
     """week_number, n: couriers per ISO week number, years merged."""
-    return (registry.groupBy(F.weekofyear("registration_date").alias("week_number"))
+    known = registry.where("registration_date is not null")
+    return (known.groupBy(F.weekofyear("registration_date").alias("week_number"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -160,7 +152,8 @@ def signups_by_period(registry: DataFrame, anchor: _dt.date | str = PERIOD_ANCHO
     """period, n: couriers per ``days``-day period counted from ``anchor`` (period 1)."""
     offset = F.datediff("registration_date", lit_date(anchor))
     period = (F.floor(offset / days) + 1).cast("int")
-    return registry.groupBy(period.alias("period")).agg(F.count(F.lit(1)).alias("n"))
+    known = registry.where("registration_date is not null")
+    return known.groupBy(period.alias("period")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def avg_pickup_minute(deliveries: DataFrame) -> DataFrame:
@@ -212,8 +205,8 @@ def prep_time_per_item(prep: DataFrame) -> DataFrame:
     rows = prep.where(F.col("prep_minutes").isNotNull())
     x, y = F.col("n_items").cast("double"), F.col("prep_minutes")
     stats = rows.agg(F.count(F.lit(1)).alias("n_orders"), F.covar_pop(x, y).alias("cxy"),
-                     F.var_pop(x).alias("vx"), F.avg(x).alias("mx"), F.avg(y).alias("my"))
-    slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx"))
+                     F.var_pop(x).alias("vx"), varies(x).alias("varies"), F.avg(x).alias("mx"), F.avg(y).alias("my"))
+    slope = F.when(F.col("varies"), F.col("cxy") / F.col("vx"))
     return stats.select("n_orders", slope.alias("slope"),
                         (F.col("my") - slope * F.col("mx")).alias("intercept"))
 

@@ -31,8 +31,8 @@ def delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def named_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines with their product name; lines of unknown products are left out."""
-    return lines.join(products, "pizza_id")
+    """Lines with their product name; lines of unknown or unnamed products are left out."""
+    return lines.join(products.where("pizza_name is not null"), "pizza_id")
 
 
 def changed() -> Column:
@@ -74,7 +74,7 @@ def customer_product_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def largest_order(lines: DataFrame) -> DataFrame:
     """n_items: most lines of one order."""
-    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = lines.where("order_id is not null").groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
     return sizes.agg(F.max("n").alias("n_items"))
 
 
@@ -116,12 +116,12 @@ def delivered_with_both_changes(lines: DataFrame, deliveries: DataFrame) -> Data
 
 def volume_by_hour(lines: DataFrame) -> DataFrame:
     """hour, n_items: lines per hour of day (0-23), all dates together."""
-    return (lines.groupBy(F.hour("order_time").alias("hour"))
+    return (lines.where("order_time is not null").groupBy(F.hour("order_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_items")))
 
 
 def volume_by_weekday(lines: DataFrame) -> DataFrame:
     """weekday, n_orders, n_items per English day name of order time."""
-    return (lines.groupBy(F.date_format("order_time", "EEEE").alias("weekday"))
+    return (lines.where("order_time is not null").groupBy(F.date_format("order_time", "EEEE").alias("weekday"))
             .agg(F.count_distinct("order_id").alias("n_orders"),
                  F.count(F.lit(1)).alias("n_items")))

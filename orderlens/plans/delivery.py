@@ -15,7 +15,7 @@ from orderlens.functions.text import strip_ws
 from orderlens.operators import cleaning, couriers, ingredients, orders, pricing, quality
 from orderlens.plans.writing import write_results
 from orderlens.session import work_dir
-from orderlens.sources.tables import read_raw, read_table
+from orderlens.sources.tables import read_raw, read_table, write_table
 
 
 class DeliveryTables:
@@ -132,24 +132,31 @@ def _t(spark: SparkSession, root: str) -> DeliveryTables:
 
 # ------------------------------------------------------------ cleaning jobs
 
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Write one clean table to its work folder, replacing an earlier one, and read it back."""
+    out = work_dir(spark, f"clean_{name}", root)
+    write_table(getattr(_t(spark, root), name), out)
+    return read_table(spark, out)
+
+
 def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw order lines as typed lines with id lists; identical lines collapse."""
-    return _t(spark, root).lines
+    return _stored(spark, root, "lines")
 
 
 def clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Raw courier rows as typed deliveries; identical rows collapse."""
-    return _t(spark, root).deliveries
+    return _stored(spark, root, "deliveries")
 
 
 def clean_recipes(spark: SparkSession, root: str) -> DataFrame:
     """One row per product and standard ingredient id."""
-    return _t(spark, root).recipes
+    return _stored(spark, root, "recipes")
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
     """One display name per product id."""
-    return _t(spark, root).products
+    return _stored(spark, root, "products")
 
 
 # ------------------------------------------------------------- quality jobs

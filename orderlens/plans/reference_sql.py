@@ -1,9 +1,9 @@
 """Reference SQL stating what a query returns, for checking the Spark jobs.
 
 Each ``sql/<name>.sql`` file is one DuckDB statement over the raw tables,
-registered as views under their table names. It is written from the
-definition of the result, independently of the Spark plan, so comparing
-the two catches planning mistakes.
+registered as views under their table names. It follows the same cleaning and
+rounding rules as the job, so comparing the two catches planning mistakes; the
+rules themselves are tested against literal values.
 """
 
 from __future__ import annotations

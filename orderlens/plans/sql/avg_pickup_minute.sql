@@ -14,8 +14,8 @@ deliveries AS (
          CASE WHEN NOT any_null AND regexp_full_match(p, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
               THEN try_strptime(p, '%Y-%m-%d %H:%M:%S') END AS pickup_time,
          CASE WHEN NOT any_null THEN CAST(nullif(regexp_extract(d, '^([0-9]*\.?[0-9]+)', 1), '') AS DOUBLE) END AS distance,
-         CASE WHEN NOT any_null AND length(regexp_extract(u, '^([0-9]+)', 1)) BETWEEN 1 AND 9
-              THEN CAST(regexp_extract(u, '^([0-9]+)', 1) AS INTEGER) END AS duration,
+         CASE WHEN NOT any_null AND regexp_extract(u, '^([0-9]+)', 1) <> ''
+              THEN TRY_CAST(regexp_extract(u, '^([0-9]+)', 1) AS INTEGER) END AS duration,
          CASE WHEN c NOT IN ('', 'null') THEN c END AS cancellation
   FROM ro2
 )

@@ -1,8 +1,8 @@
 -- Ingredients used in delivered lines: recipe minus exclusions, plus extras.
 WITH lines_raw AS (
   SELECT order_id, customer_id, pizza_id,
-         list_transform(list_filter(list_transform(string_split(coalesce(exclusions, ''), ','), lambda t: trim(t, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda t: regexp_full_match(t, '[0-9]{1,18}')), lambda t: CAST(t AS BIGINT)) AS exclusions,
-         list_transform(list_filter(list_transform(string_split(coalesce(extras, ''), ','), lambda t: trim(t, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda t: regexp_full_match(t, '[0-9]{1,18}')), lambda t: CAST(t AS BIGINT)) AS extras,
+         list_transform(list_filter(list_transform(string_split(coalesce(exclusions, ''), ','), lambda t: trim(t, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda t: regexp_full_match(t, '[0-9]+')), lambda t: CAST(t AS BIGINT)) AS exclusions,
+         list_transform(list_filter(list_transform(string_split(coalesce(extras, ''), ','), lambda t: trim(t, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda t: regexp_full_match(t, '[0-9]+')), lambda t: CAST(t AS BIGINT)) AS extras,
          order_time
   FROM customer_orders
 ),
@@ -22,8 +22,8 @@ deliveries AS (
          CASE WHEN NOT any_null AND regexp_full_match(p, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
               THEN try_strptime(p, '%Y-%m-%d %H:%M:%S') END AS pickup_time,
          CASE WHEN NOT any_null THEN CAST(nullif(regexp_extract(d, '^([0-9]*\.?[0-9]+)', 1), '') AS DOUBLE) END AS distance,
-         CASE WHEN NOT any_null AND length(regexp_extract(u, '^([0-9]+)', 1)) BETWEEN 1 AND 9
-              THEN CAST(regexp_extract(u, '^([0-9]+)', 1) AS INTEGER) END AS duration,
+         CASE WHEN NOT any_null AND regexp_extract(u, '^([0-9]+)', 1) <> ''
+              THEN TRY_CAST(regexp_extract(u, '^([0-9]+)', 1) AS INTEGER) END AS duration,
          CASE WHEN c NOT IN ('', 'null') THEN c END AS cancellation
   FROM ro2
 ),
@@ -31,7 +31,7 @@ delivered AS (SELECT DISTINCT order_id FROM deliveries WHERE cancellation IS NUL
 dl AS (SELECT * FROM lines WHERE order_id IN (SELECT order_id FROM delivered)),
 recipes AS (
   SELECT DISTINCT pizza_id, topping_id
-  FROM (SELECT pizza_id, unnest(list_transform(list_filter(list_transform(string_split(coalesce(toppings, ''), ','), lambda t: trim(t, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda t: regexp_full_match(t, '[0-9]{1,18}')), lambda t: CAST(t AS BIGINT))) AS topping_id FROM pizza_recipes)
+  FROM (SELECT pizza_id, unnest(list_transform(list_filter(list_transform(string_split(coalesce(toppings, ''), ','), lambda t: trim(t, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda t: regexp_full_match(t, '[0-9]+')), lambda t: CAST(t AS BIGINT))) AS topping_id FROM pizza_recipes)
 ),
 names AS (
   SELECT topping_id, min(trim(topping_name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS topping_name

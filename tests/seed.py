@@ -1,7 +1,7 @@
 """Small example tables, written as raw Parquet tables.
 
-A diner with three customers and a pizza shop with ten orders; the rows
-are made up for the tests. Dirty values (sentinels, units, padded id
+A diner with three customers and a pizza shop with ten orders: a published
+teaching example with known answers. Dirty values (sentinels, units, padded id
 lists, a repeated line) are kept raw, so the cleaning code meets them as
 input.
 """

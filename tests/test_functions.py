@@ -80,7 +80,7 @@ def test_rounding_of_a_zero_denominator_is_null(spark):
 def test_units_keep_written_decimals(spark):
     df = one_column(spark, [23.4, 0.1, 16.725, 1e-10], "double")
     got = [int(r.u) for r in df.select(to_units("v").alias("u")).collect()]
-    assert got == [234000000000, 1000000000, 167250000000, 1]
+    assert got == [234 * 10**15, 10**15, 16725 * 10**13, 10**6]
 
 
 def test_safe_corr(spark):
