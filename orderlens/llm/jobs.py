@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, licenses, mixing, neighbours, outliers, packing, secrets, simhash, toxicity
+from orderlens.llm import language, licenses, mixing, neighbours, outliers, packing, repeats, secrets, simhash, toxicity
 from orderlens.llm.corpus import fold, read_corpus
 
 #: File of the tokenizer whose ids are packed, in the folder that TOKENIZER_DIR names.
@@ -81,3 +81,11 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether its quality is good enough to keep."""
     return outliers.judge_quality(read_corpus(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is left without passages that occur elsewhere, and a digest of it."""
+    found = repeats.drop_repeats(read_corpus(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
