@@ -32,7 +32,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE = re.compile(r"\\u\{?([0-9A-Fa-f]{4,6})\}?|\\x([0-9A-Fa-f]{2})")
+UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Unpacked text is scanned in blocks of this many characters that overlap by a quarter.
 BLOCK = 1 << 20
@@ -99,7 +99,7 @@ def _percent(m: re.Match) -> str | None:
 
 
 def _unicode(m: re.Match) -> str | None:
-    code = int(m[1] or m[2], 16)
+    code = int(m[1] or m[2] or m[3], 16)
     return chr(code) if code < 0xD800 or 0xDFFF < code < 0x110000 else None
 
 
