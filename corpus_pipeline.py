@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import mixing, packing, secrets, simhash, toxicity
-from orderlens.llm.corpus import fold, read_corpus, written
+from orderlens.llm.corpus import compressed, decompressed, fold, read_corpus, written
 from orderlens.llm.jobs import tokenizer_file
 
 
@@ -34,7 +34,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in the order of the mixture; every document stays."""
-    return mixing.mix_sources(docs).orderBy("position").select(*docs.columns)
+    # Texts cross two shuffles, so they travel compressed.
+    mixed = mixing.mix_sources(docs.withColumn("text", compressed("text"))).orderBy("position")
+    return mixed.withColumn("text", decompressed("text")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from orderlens.session import checkpoint_root
 from orderlens.sources.tables import table_path
@@ -67,3 +69,17 @@ def map_rows(df: DataFrame, rows: Callable[[Iterable[tuple]], Iterator[tuple]],
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), arrow.types)], schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+@F.pandas_udf(BinaryType())
+def compressed(texts: pd.Series) -> pd.Series:
+    """Texts as Zstandard frames; null stays null."""
+    packer = zstandard.ZstdCompressor(level=3)
+    return texts.map(lambda t: packer.compress(t.encode()), na_action="ignore")
+
+
+@F.pandas_udf(StringType())
+def decompressed(frames: pd.Series) -> pd.Series:
+    """The texts that :func:`compressed` took."""
+    unpacker = zstandard.ZstdDecompressor()
+    return frames.map(lambda f: unpacker.decompress(f).decode(), na_action="ignore")

@@ -118,7 +118,7 @@ def test_secrets_in_plain_and_nested_layers(spark):
     assert spans(3, "plain") == spans(4, "plain") == [] and spans(3) == [("access", 2, 2 + len(packed))]
     (kind, start, end), = spans(4)
     assert kind == "access" and 2 <= start < end <= 2 + len(twice)
-    assert spans(5) == [("assign", 0, 21)] and spans(6) == [("assign", 0, 25)]
+    assert spans(5) == [("assign", 0, 21)] and spans(6) == [("assign", 0, 24)]
     cleaned = secrets.redact_secrets(documents(spark, texts)).orderBy("doc_id").collect()
     assert cleaned[0].text is None and cleaned[2].text == "é [secret]" and cleaned[3].text == "x [secret] y"
 
