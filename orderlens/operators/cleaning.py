@@ -40,11 +40,15 @@ def null_together(df: DataFrame, cols: list[str], sentinel: str = "null") -> Dat
     return df.withColumns({c: F.when(~hit, F.col(c)) for c in cols})
 
 
-def _junk_tokens(c: str) -> Column:
-    """Number of non-empty comma tokens of ``c`` that are not plain integers."""
+def junk_tokens(c: str) -> Column:
+    """The non-empty comma tokens of ``c`` that are not plain integers."""
     tokens = F.transform(F.split(F.col(c), ","), lambda t: strip_ws(t))
-    junk = F.filter(tokens, lambda t: (t != "") & ~(t.rlike("^[0-9]+$") & t.try_cast("bigint").isNotNull()))
-    return F.when(strip_ws(c).isin(*NOTHING) | F.col(c).isNull(), 0).otherwise(F.size(junk))
+    return F.filter(tokens, lambda t: (t != "") & ~(t.rlike("^[0-9]+$") & t.try_cast("bigint").isNotNull()))
+
+
+def _n_junk(c: str) -> Column:
+    """Number of junk tokens of ``c``; none where the whole text means NULL."""
+    return F.when(strip_ws(c).isin(*NOTHING) | F.col(c).isNull(), 0).otherwise(F.size(junk_tokens(c)))
 
 
 def parse_id_lists(df: DataFrame, cols: list[str], strict: bool = False) -> DataFrame:
@@ -56,7 +60,7 @@ def parse_id_lists(df: DataFrame, cols: list[str], strict: bool = False) -> Data
     parsed = {c: parse_id_list(c) for c in cols}
     if strict:
         for c in cols:
-            parsed[c] = F.when(_junk_tokens(c) == 0, parsed[c]).otherwise(
+            parsed[c] = F.when(_n_junk(c) == 0, parsed[c]).otherwise(
                 F.raise_error(F.concat(F.lit(f"unparseable id list in {c}: "), F.col(c))))
     return df.withColumns(parsed)
 
@@ -120,6 +124,12 @@ def clean_order_lines(raw: DataFrame, dedupe: bool = True, strict: bool = False)
     return dedupe_rows(lines, LINE_COLUMNS) if dedupe else lines
 
 
+def read_measures(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Pickup time, distance and duration of courier rows, parsed in place."""
+    rows = normalize_nulls(null_together(raw, MEASURE_COLUMNS), MEASURE_COLUMNS)
+    return parse_measures(rows, {"pickup_time": "timestamp", "distance": "decimal", "duration": "integer"}, strict)
+
+
 def delivery_columns(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Typed courier rows, one per raw row (no collapsing).
 
@@ -128,11 +138,7 @@ def delivery_columns(raw: DataFrame, strict: bool = False) -> DataFrame:
     Distance keeps its leading decimal number (km), duration its leading
     whole number (minutes); no unit conversion.
     """
-    rows = null_together(raw, MEASURE_COLUMNS)
-    rows = normalize_nulls(rows, MEASURE_COLUMNS + ["cancellation"])
-    rows = parse_measures(rows, {"pickup_time": "timestamp", "distance": "decimal",
-                                 "duration": "integer"}, strict)
-    return rows.select(*DELIVERY_COLUMNS)
+    return normalize_nulls(read_measures(raw, strict), ["cancellation"]).select(*DELIVERY_COLUMNS)
 
 
 def clean_deliveries(raw: DataFrame, dedupe: bool = True, strict: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import (
@@ -239,3 +239,41 @@ def pickup_before_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     seconds = F.timestamp_diff("SECOND", F.col("pickup_time"), F.col("order_time"))
     return early.select("runner_id", "order_id", "order_time", "pickup_time",
                         (seconds.cast("double") / 60).alias("minutes_early"))
+
+
+def deliveries_before_registration(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
+    """Deliveries that couriers picked up before the day of their registration.
+
+    Columns: runner_id, registration_date, n_deliveries (different orders),
+    first_pickup, last_pickup. Couriers without such a delivery have no row.
+    """
+    early = deliveries.where(F.col("cancellation").isNull()).join(registry, "runner_id").where(
+        F.col("pickup_time").cast("date") < F.col("registration_date"))
+    return early.groupBy("runner_id", "registration_date").agg(
+        F.count_distinct("order_id").alias("n_deliveries"),
+        F.min("pickup_time").alias("first_pickup"), F.max("pickup_time").alias("last_pickup"))
+
+
+def peak_deliveries_by_day(deliveries: DataFrame) -> DataFrame:
+    """Most deliveries under way at once, per day with a pickup: day, n_pickups, peak, peak_time.
+
+    Pickups and arrivals are summed per second first. A day then has at most
+    86,400 rows to run through, and what earlier days left under way comes from
+    one total per day.
+    """
+    known = deliveries.where("cancellation is null and pickup_time is not null and duration > 0")
+    arrival = F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration"))
+    moves = known.select(F.inline(F.array(
+        F.struct(F.col("pickup_time").alias("time"), F.lit(1).alias("change"), F.lit(1).alias("pickup")),
+        F.struct(arrival.alias("time"), F.lit(-1).alias("change"), F.lit(0).alias("pickup")))))
+    seconds = moves.groupBy("time").agg(F.sum("change").alias("change"), F.sum("pickup").alias("pickups"))
+    seconds = seconds.withColumn("day", F.col("time").cast("date"))
+    # One row per calendar day, so this window needs no partition.
+    days = seconds.groupBy("day").agg(F.sum("change").alias("total"))
+    before = days.select("day", (F.sum("total").over(Window.orderBy("day")) - F.col("total")).alias("before"))
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("time"))
+    busy = seconds.withColumn("running", running).where("pickups > 0").join(before, "day")
+    # The least of (minus number, time) is the earliest of the busiest moments.
+    first = F.min(F.struct((-F.col("before") - F.col("running")).alias("n"), "time"))
+    return busy.groupBy("day").agg(F.sum("pickups").alias("n_pickups"), first.alias("first")).select(
+        "day", "n_pickups", (-F.col("first.n")).alias("peak"), F.col("first.time").alias("peak_time"))

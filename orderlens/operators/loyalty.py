@@ -264,17 +264,51 @@ def approx_daily_buyers(purchases: DataFrame, lg_k: int = 14) -> DataFrame:
     return purchases.groupBy(DAY).agg(F.hll_sketch_estimate(sketch).alias("n_customers"))
 
 
+def _buying_months(purchases: DataFrame) -> DataFrame:
+    """customer_id, month, returns: each customer's months, and whether they buy in the next one too.
+
+    Purchases are first reduced to distinct (customer, month) pairs, so the
+    window of a customer is bounded by the number of months, whatever they buy.
+    """
+    months = purchases.select(CUST, F.trunc(DAY, "month").alias("month")).distinct()
+    following = F.lead("month").over(Window.partitionBy(CUST).orderBy("month"))
+    returns = F.col(CUST).isNotNull() & F.coalesce(following == F.add_months("month", 1), F.lit(False))
+    return months.withColumn("returns", returns)
+
+
 def monthly_retention(purchases: DataFrame) -> DataFrame:
     """month, n_customers, n_returning: buyers per calendar month, and how many
     of them buy again in the following month.
+    """
+    return _buying_months(purchases).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.count_if("returns").alias("n_returning"))
+
 
-    Purchases are first reduced to distinct (customer, month) pairs, at most
-    one per customer and month, so the join of a month with the next one is
-    bounded by customers x months whatever a customer's volume.
+def member_retention_by_month(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """month, membership, n_customers, n_returning: retention of members ('Y') and others ('N').
+
+    Membership is that of the month's first day. Purchases without a customer or date are left out.
     """
-    months = purchases.select(CUST, F.trunc(DAY, "month").alias("month")).distinct()
-    following = months.select(CUST, F.add_months("month", -1).alias("month"), F.lit(True).alias("back"))
-    joined = months.join(following, [CUST, "month"], "left")
-    return joined.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_customers"),
-        F.count_if(F.coalesce(F.col("back"), F.lit(False))).alias("n_returning"))
+    known = purchases.where(F.col(CUST).isNotNull() & F.col(DAY).isNotNull())
+    months = _buying_months(known).join(members, CUST, "left")
+    member = F.when(F.col("join_date") <= F.col("month"), "Y").otherwise("N")
+    return months.groupBy("month", member.alias("membership")).agg(
+        F.count(F.lit(1)).alias("n_customers"), F.count_if("returns").alias("n_returning"))
+
+
+def customer_cohorts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Customers by month of first purchase: how many buy in each later month, and for how much.
+
+    Columns: cohort, month, months_since, cohort_size, n_customers, amount.
+    Purchases without a customer or date are left out.
+    """
+    known = purchases.where(F.col(CUST).isNotNull() & F.col(DAY).isNotNull())
+    months = known.join(menu, PID, "left").groupBy(CUST, F.trunc(DAY, "month").alias("month")).agg(
+        F.sum("price").alias("amount"))
+    cohort = F.min("month").over(Window.partitionBy(CUST))
+    counts = months.withColumn("cohort", cohort).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    # All customers of a cohort buy in its own month.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("n_customers"))).over(Window.partitionBy("cohort"))
+    since = F.months_between("month", "cohort").cast("int")
+    return counts.select("cohort", "month", since.alias("months_since"), size.alias("cohort_size"), "n_customers", "amount")

@@ -6,11 +6,12 @@ aggregate or one anti-join, so it runs as a normal distributed job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.text import NOTHING, strip_ws
+from orderlens.functions.text import NOTHING, null_if_nothing, strip_ws
+from orderlens.operators import cleaning
 
 
 def duplicate_groups(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -70,3 +71,31 @@ def profile_columns(df: DataFrame, sentinels: tuple[str, ...] = NOTHING) -> Data
             sentinel.alias("n_sentinel")))
     counts = df.agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
     return counts.select(F.inline(F.array(*rows)))
+
+
+def differing_dates(rows: DataFrame, key: str, date: str) -> DataFrame:
+    """Non-null keys whose rows hold two or more different dates: key, n_rows, n_dates, first_date, last_date."""
+    return (rows.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(date).alias("n_dates"),
+                 F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+            .where(F.col("n_dates") > 1))
+
+
+def values_lost_in_cleaning(raw_lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
+    """Stored values that cleaning discards: order_id, column_name, value and n, how often.
+
+    In id lists these are single entries, in courier measures whole texts, also
+    those dropped because another measure of the row reads 'null'.
+    """
+    def lost(column: str, values: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(column).alias("column_name"), v.alias("value")))
+
+    tokens = {c: F.filter(cleaning.junk_tokens(c), lambda t: ~t.isin(*NOTHING)) for c in ("exclusions", "extras")}
+    from_lines = raw_lines.select("order_id", F.inline(F.concat(*[
+        lost(c, F.coalesce(t, F.array().cast("array<string>"))) for c, t in tokens.items()])))
+    measures = cleaning.MEASURE_COLUMNS
+    stored = raw_deliveries.withColumns({f"stored_{c}": null_if_nothing(strip_ws(c)) for c in measures})
+    read = cleaning.read_measures(stored)
+    from_deliveries = read.select("order_id", F.inline(F.concat(*[
+        lost(c, F.array_compact(F.array(F.when(F.col(c).isNull(), F.col(f"stored_{c}"))))) for c in measures])))
+    return from_lines.union(from_deliveries).groupBy("order_id", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))

@@ -222,6 +222,29 @@ def member_key_violations(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("n_rows") > 1))
 
 
+def courier_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Couriers whose registry entries, central and by area, give different registration dates."""
+    entries = [read_raw(spark, root, t).select("runner_id", "registration_date") for t in ("runners", "runner_areas")]
+    return quality.differing_dates(entries[0].union(entries[1]), "runner_id", "registration_date")
+
+
+def values_lost_in_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored value that the cleaning of order lines and courier rows discards."""
+    return quality.values_lost_in_cleaning(
+        read_raw(spark, root, "customer_orders"), read_raw(spark, root, "runner_orders"))
+
+
+def deliveries_before_registration(spark: SparkSession, root: str) -> DataFrame:
+    """Per courier, the deliveries picked up before the registration date."""
+    t = _t(spark, root)
+    return couriers.deliveries_before_registration(t.delivery_rows, t.registry)
+
+
+def peak_deliveries_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """How many deliveries are under way at each day's busiest moment."""
+    return couriers.peak_deliveries_by_day(_t(spark, root).deliveries)
+
+
 def raw_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type, NULL and sentinel counts per column of the raw courier table."""
     return quality.profile_columns(read_raw(spark, root, "runner_orders"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, loyalty
+from orderlens.operators import cleaning, loyalty, visits
 from orderlens.plans.writing import write_results
 from orderlens.session import work_dir
 from orderlens.sources.tables import read_raw, read_table, write_table
@@ -151,6 +151,28 @@ def monthly_retention(spark: SparkSession, root: str) -> DataFrame:
     return loyalty.monthly_retention(raw_loyalty_tables(spark, root).purchases)
 
 
+def member_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention, split into members and others."""
+    t = raw_loyalty_tables(spark, root)
+    return loyalty.member_retention_by_month(t.purchases, t.members)
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first month still buy later, and what they spend."""
+    t = raw_loyalty_tables(spark, root)
+    return loyalty.customer_cohorts(t.purchases, t.menu)
+
+
+def basket_size_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Items and money per restaurant visit, month by month."""
+    return visits.basket_size_by_month(read_raw(spark, root, "visit_items"), read_raw(spark, root, "menu"))
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Which menu items share visits, and how much more often than by chance."""
+    return visits.items_bought_together(read_raw(spark, root, "visit_items"), read_raw(spark, root, "menu"))
+
+
 def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of different buyers per day (HyperLogLog sketch)."""
     return loyalty.approx_daily_buyers(raw_loyalty_tables(spark, root).purchases)

@@ -19,6 +19,8 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 # Loyalty programme tables.
 PURCHASES = _schema(("customer_id", _S), ("order_date", _D), ("product_id", _L))
 MENU = _schema(("product_id", _L), ("product_name", _S), ("price", _I))
+VISIT_ITEMS = _schema(
+    ("visit_id", _L), ("customer_id", _S), ("visit_time", T.TimestampNTZType()), ("product_id", _L))
 MEMBERS = _schema(("customer_id", _S), ("join_date", _D))
 
 # Delivery service tables.
@@ -29,6 +31,7 @@ RUNNER_ORDERS = _schema(
     ("order_id", _L), ("runner_id", _L), ("pickup_time", _S),
     ("distance", _S), ("duration", _S), ("cancellation", _S))
 RUNNERS = _schema(("runner_id", _L), ("registration_date", _D))
+RUNNER_AREAS = _schema(("runner_id", _L), ("area", _S), ("registration_date", _D))
 PIZZA_NAMES = _schema(("pizza_id", _L), ("pizza_name", _S))
 PIZZA_RECIPES = _schema(("pizza_id", _L), ("toppings", _S))
 PIZZA_TOPPINGS = _schema(("topping_id", _L), ("topping_name", _S))
@@ -37,9 +40,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "purchases": PURCHASES,
     "menu": MENU,
     "members": MEMBERS,
+    "visit_items": VISIT_ITEMS,
     "customer_orders": CUSTOMER_ORDERS,
     "runner_orders": RUNNER_ORDERS,
     "runners": RUNNERS,
+    "runner_areas": RUNNER_AREAS,
     "pizza_names": PIZZA_NAMES,
     "pizza_recipes": PIZZA_RECIPES,
     "pizza_toppings": PIZZA_TOPPINGS,

@@ -14,7 +14,7 @@ restarted at any point without losing or double-counting a row:
 
 No watermark is set: late rows, however old, must still count, so
 deduplication and join state grow with the distinct rows seen. State lives
-in the checkpoint (RocksDB-backed by the session defaults), not in memory.
+in RocksDB and the checkpoint, not on the heap.
 Each ``run_*`` call processes everything available and returns when done.
 """
 
@@ -29,9 +29,12 @@ from orderlens.functions.text import dollars
 from orderlens.operators import cleaning
 from orderlens.operators.pricing import price_of
 from orderlens.sources.schemas import RAW_SCHEMAS
-from orderlens.session import work_dir
+from orderlens.session import DEFAULT_CONF, work_dir
 from orderlens.sources.tables import read_raw, read_table, table_path, write_table
 
+# Setting that names where stateful queries keep their state.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
     """(folder, file-name filter) to stream table ``name`` of a dataset root.
@@ -59,22 +62,32 @@ def read_stream(spark: SparkSession, folder: str, name: str, file_filter: str |
     return reader.parquet(folder)
 
 
-def _run(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a query over all available input, then stop; re-raise its failure."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a query over all available input, then stop; re-raise its failure.
+
+    The query keeps its state in RocksDB, off the heap, whatever the session's
+    own setting, which is as before once the query has started.
+    """
+    conf = spark.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def _append_parquet(df: DataFrame, out: str, checkpoint: str) -> None:
-    _run(df.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    _run(df.sparkSession, df.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
 
 
 def _replace_each_batch(df: DataFrame, out: str, checkpoint: str) -> None:
     def replace(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, out)
-    _run(df.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
+    _run(df.sparkSession, df.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
 
 
 def run_clean_order_lines(raw_lines: DataFrame, out: str, checkpoint: str) -> None:

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW_TABLES = ["purchases", "menu", "members", "customer_orders", "runner_orders",
-              "runners", "pizza_names", "pizza_recipes", "pizza_toppings"]
+              "runners", "runner_areas", "visit_items", "pizza_names", "pizza_recipes", "pizza_toppings"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

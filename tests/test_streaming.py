@@ -146,3 +146,18 @@ def test_delivered_revenue_stream(spark, data_dir, dataset, scratch, out):
         cleaning.clean_order_lines(read_raw(spark, feed.whole, "customer_orders")),
         cleaning.clean_deliveries(read_raw(spark, feed.whole, "runner_orders")), products)
     assert _rows(read_table(spark, f"{out}/revenue")) == _rows(expected)
+
+
+def test_state_is_kept_in_rocksdb_on_any_session(spark, small, scratch):
+    before = spark.conf.get(jobs.STATE_STORE)
+    plain = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(jobs.STATE_STORE, plain)
+    try:
+        rows = jobs.read_stream(spark, small, "runner_orders", "runner_orders.parquet")
+        jobs.run_courier_success(rows, f"{scratch}/out", f"{scratch}/checkpoint")
+        assert spark.conf.get(jobs.STATE_STORE) == plain
+    finally:
+        spark.conf.set(jobs.STATE_STORE, before)
+    # RocksDB snapshots are zip files or change logs; the other store writes delta files.
+    files = [f for _, _, names in os.walk(f"{scratch}/checkpoint/state") for f in names]
+    assert any(f.endswith((".zip", ".changelog")) for f in files) and not any(f.endswith(".delta") for f in files)
