@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numeric import (
     UNIT_DECIMALS, fine_quotient, mean_of_quotients, ratio_round_half_even,
     ratio_round_half_up, rounded_units_half_up, safe_corr, to_units, varies)
+from orderlens.functions.text import strip_ws
 from orderlens.operators.common import lit_date
 
 # Start of the first signup period.
@@ -277,3 +278,32 @@ def peak_deliveries_by_day(deliveries: DataFrame) -> DataFrame:
     first = F.min(F.struct((-F.col("before") - F.col("running")).alias("n"), "time"))
     return busy.groupBy("day").agg(F.sum("pickups").alias("n_pickups"), first.alias("first")).select(
         "day", "n_pickups", (-F.col("first.n")).alias("peak"), F.col("first.time").alias("peak_time"))
+
+
+def area_delivery_report(deliveries: DataFrame, orders: DataFrame, entries: DataFrame) -> DataFrame:
+    """area, n_assigned, n_delivered, pct, avg_kmh: deliveries by the courier's home area at the time.
+
+    The area is that of the courier's latest entry up to the day of the order, or
+    of the earliest entry if none is that old or the day is unknown. Deliveries of
+    couriers without an entry have a NULL area. Entries need a date and an area.
+    Deliveries are summed per courier and day before they meet the entries, so
+    that a busy courier brings one row per day.
+    """
+    days = orders.where("order_id is not null").groupBy("order_id").agg(F.min("order_time").cast("date").alias("day"))
+    ok = _delivered()
+    kmh = F.when(ok & (F.col("duration") > 0), F.col("distance") * 60 / F.col("duration"))
+    daily = deliveries.join(days, "order_id", "left").groupBy("runner_id", "day").agg(
+        F.count(F.lit(1)).alias("n_assigned"), F.count_if(ok).alias("n_delivered"),
+        F.sum(kmh).alias("kmh"), F.count(kmh).alias("n_kmh"))
+
+    # A courier has at most one entry per date here, so the lists are short.
+    dated = entries.select("runner_id", strip_ws("area").alias("area"), F.col("registration_date").alias("since")).where(
+        "since is not null and area <> ''").groupBy("runner_id", "since").agg(F.min("area").alias("area"))
+    moves = dated.groupBy("runner_id").agg(F.array_sort(F.collect_list(F.struct("since", "area"))).alias("moves"))
+    until = F.filter("moves", lambda m: m["since"] <= F.col("day"))
+    area = F.coalesce(F.try_element_at(until, F.lit(-1)), F.try_element_at("moves", F.lit(1)))["area"]
+    placed = daily.join(moves, "runner_id", "left").withColumn("area", area)
+    return placed.groupBy("area").agg(
+        F.sum("n_assigned").alias("n_assigned"), F.sum("n_delivered").alias("n_delivered"),
+        (100 * F.sum("n_delivered") / F.sum("n_assigned")).alias("pct"),
+        F.try_divide(F.sum("kmh"), F.sum("n_kmh")).alias("avg_kmh"))

@@ -72,26 +72,30 @@ def most_common_exclusion(lines: DataFrame, names: DataFrame) -> DataFrame:
     return _named(top_rows(_id_counts(lines, "exclusions", False), [], "n"), names)
 
 
-def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
-                     names: DataFrame) -> DataFrame:
-    """topping_id, topping_name, n: ingredients used in delivered lines.
+def used_ingredients(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, *keys: str) -> DataFrame:
+    """[keys,] topping_id, n: how often delivered lines use each ingredient.
 
     Each recipe ingredient counts once per line unless excluded; each extra
     occurrence counts once more. Delivered lines are first counted per
-    (product, exclusions, extras); each combination meets its product's
+    (keys, product, exclusions, extras); each combination meets its product's
     recipe list (a short array per product) and explodes once into the ids
     it uses, so lines are read in a single pass.
     """
     done = delivered_lines(lines, deliveries)
-    combos = done.groupBy("pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("c"))
+    combos = done.groupBy(*keys, "pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("c"))
     recipe_lists = recipes.groupBy("pizza_id").agg(F.collect_list("topping_id").alias("recipe"))
     with_recipe = combos.join(recipe_lists, "pizza_id", "left")
     kept = F.filter(F.coalesce("recipe", F.array().cast("array<bigint>")),
                     lambda t: ~F.array_contains(F.col("exclusions"), t))
-    used = with_recipe.select(F.explode(F.concat(kept, F.col("extras"))).alias("topping_id"), "c")
-    total = used.groupBy("topping_id").agg(F.sum("c").alias("n"))
-    return (total.where(F.col("n") > 0).join(names, "topping_id", "left")
-            .select("topping_id", "topping_name", "n"))
+    used = with_recipe.select(*keys, F.explode(F.concat(kept, F.col("extras"))).alias("topping_id"), "c")
+    return used.groupBy(*keys, "topping_id").agg(F.sum("c").alias("n"))
+
+
+def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
+                     names: DataFrame) -> DataFrame:
+    """topping_id, topping_name, n: ingredients used in delivered lines."""
+    total = used_ingredients(lines, deliveries, recipes)
+    return total.join(names, "topping_id", "left").select("topping_id", "topping_name", "n")
 
 
 def order_item_labels(lines: DataFrame, products: DataFrame, names: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import strip_ws
-from orderlens.operators import cleaning, couriers, ingredients, orders, pricing, quality
+from orderlens.operators import cleaning, couriers, forecasts, ingredients, orders, pricing, quality
 from orderlens.plans.writing import write_results
 from orderlens.session import work_dir
 from orderlens.sources.tables import read_raw, read_table, write_table
@@ -245,6 +245,24 @@ def peak_deliveries_by_day(spark: SparkSession, root: str) -> DataFrame:
     return couriers.peak_deliveries_by_day(_t(spark, root).deliveries)
 
 
+def area_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Success and speed of deliveries per home area of the courier at the time."""
+    t = _t(spark, root)
+    return couriers.area_delivery_report(t.deliveries, t.raw("customer_orders"), t.raw("runner_areas"))
+
+
+def arrival_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes until arrival of the latest month's orders, estimated from earlier months."""
+    t = _t(spark, root)
+    return forecasts.arrival_estimates(t.lines, t.delivery_rows)
+
+
+def ingredient_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Ingredients needed per day in the coming week, and how the last four weeks were forecast."""
+    t = _t(spark, root)
+    return forecasts.ingredient_demand_forecast(t.lines, t.delivery_rows, t.recipes, t.toppings)
+
+
 def raw_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type, NULL and sentinel counts per column of the raw courier table."""
     return quality.profile_columns(read_raw(spark, root, "runner_orders"))
