@@ -12,6 +12,7 @@ length, without a sort or a shuffle by length.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -38,6 +39,8 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer_json: str):
+        # Tasks already fill the cores.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -45,7 +48,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        # The fast call leaves out offsets, which nobody needs here.
+        ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
         self[word] = value = np.array(ids, "<u4").tobytes()
         return value
 
