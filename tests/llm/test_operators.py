@@ -6,6 +6,7 @@ import base64
 import gzip
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
 
@@ -133,6 +134,15 @@ def test_license_phrases_and_notices(spark):
     assert (rows[4].n_base, rows[4].first_word, rows[4].last_word) == (2, 1, 4)
 
 
+def test_wrapped_license_notices(spark):
+    # Wrapped comments as in source files, behind so many words that notices begin anywhere in a window.
+    texts = ["plain words " * k + "\n" + textwrap.fill(notice, 60, initial_indent=" * ", subsequent_indent=" * ")
+             for k, (_, notice) in enumerate(licenses.NOTICES * 3)]
+    rows = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    for i, (label, _) in enumerate(licenses.NOTICES * 3):
+        assert label in rows[i].labels.split(",") and rows[i].score == 1
+
+
 def test_text_statistics():
     assert outliers.text_statistics(None) == (0, 0, 0, 0, 0)
     assert outliers.text_statistics("a b c d e f a b c d e\n#é\n#é\n \n ") == (13, 15, 2, 1, 10)
