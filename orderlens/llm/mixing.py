@@ -6,9 +6,9 @@ blocks that may run, the one with the earliest deadline takes the next slot.
 Up to any slot, each source then has its share of the blocks, less than one
 block off. When a source runs out, the rest go on in proportion.
 
-Weights are whole numbers of slots per cycle, so a schedule repeats after one
-cycle. Only one cycle is planned for each set of sources that still have
-blocks; every document then computes its own place.
+The state of a schedule is the number of blocks that each source has had. It is
+kept every few thousand slots, so a task replays only the stretches of the
+schedule that hold its documents.
 """
 
 from __future__ import annotations
@@ -20,55 +20,64 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import written
+#: Slots after which the state of the schedule is kept.
+STRETCH = 4096
+#: Sum of whole weights; shares are exact to one in so many.
+WHOLE = 1 << 40
 
-#: Slots of a cycle; weights are rounded to multiples of one in so many.
-CYCLE = 1000
 
+def whole_weights(weights: dict[str, float]) -> dict[str, int]:
+    """Weights as whole numbers in the same proportion, at least 1 each."""
+    total = sum(weights.values()) or 1
+    return {s: max(1, round(w / total * WHOLE)) for s, w in weights.items()}
 
-def slots_per_cycle(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Whole slots for each source that add up to the cycle, at least one each."""
-    total = sum(weights.values())
-    exact = {s: w / total * cycle for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    for source in sorted(exact, key=lambda s: slots[s] - exact[s])[: max(0, cycle - sum(slots.values()))]:
-        slots[source] += 1
-    return slots
 
+def schedule(weights: dict[str, int], done: dict[str, int] | None = None, slots: int | None = None) -> list[str]:
+    """The next ``slots`` sources, earliest deadline first among released blocks.
 
-def schedule(slots: dict[str, int]) -> list[str]:
-    """One cycle of sources, earliest deadline first among released blocks."""
-    cycle = sum(slots.values())
-    releases = sorted((k * cycle // n, -(-(k + 1) * cycle // n), s) for s, n in slots.items() for k in range(n))
-    ready, order, at = [], [], 0
-    for now in range(cycle):
-        while at < cycle and releases[at][0] <= now:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
-        order.append(heapq.heappop(ready)[1])
+    ``done`` has the blocks that each source had before. Without ``slots``, as many
+    follow as the weights add up to.
+    """
+    total, done = sum(weights.values()), dict(done or dict.fromkeys(weights, 0))
+    start = sum(done.values())
+
+    def block(source: str) -> tuple[int, int, str]:
+        k, w = done[source], weights[source]
+        return k * total // w, -(-(k + 1) * total // w), source
+
+    waiting, ready, order = sorted(map(block, weights)), [], []
+    for now in range(start, start + (slots or total)):
+        while waiting and waiting[0][0] <= now:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        source = heapq.heappop(ready)[1]
+        order.append(source)
+        done[source] += 1
+        heapq.heappush(waiting, block(source))
     return order
 
 
-def plan_mixture(blocks: dict[str, int], weights: dict[str, float]) -> tuple[list[tuple], dict[str, list[tuple]]]:
-    """Phases of the mixture, between which a source runs out.
+def plan_mixture(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
+    """Stretches of the mixture; a new one also begins where a source runs out.
 
-    Returns per phase (first slot, slots per cycle, places of each source within a
-    cycle), and per source its (first block, phase) in order.
+    Each has its first slot, the blocks of every source before it, and the weights
+    and blocks done from which :func:`schedule` replays it.
     """
-    done, phases, own, start = dict.fromkeys(blocks, 0), [], {s: [] for s in blocks}, 0
-    while live := [s for s in blocks if done[s] < blocks[s]]:
-        slots = slots_per_cycle({s: weights[s] for s in live})
-        order = np.array(schedule(slots))
-        places = {s: np.flatnonzero(order == s) for s in live}
-        # The phase ends with the last block of the source that runs out first.
-        end = min((left - 1) // slots[s] * len(order) + places[s][(left - 1) % slots[s]] + 1
-                  for s in live if (left := blocks[s] - done[s]))
-        for s in live:
-            own[s].append((done[s], len(phases)))
-            done[s] += int(end // len(order) * slots[s] + np.searchsorted(places[s], end % len(order)))
-        phases.append((start, len(order), places))
-        start += int(end)
-    return phases, own
+    before, stretches, start = dict.fromkeys(blocks, 0), [], 0
+    while live := [s for s in blocks if before[s] < blocks[s]]:
+        whole, done = whole_weights({s: weights[s] for s in live}), dict.fromkeys(live, 0)
+        while all(before[s] < blocks[s] for s in live):
+            stretches.append((start, before.copy(), whole, done.copy()))
+            order = np.array(schedule(whole, done, STRETCH))
+            places = {s: np.flatnonzero(order == s) for s in live}
+            # The stretch ends with the last block of the source that runs out first.
+            end = min((int(places[s][left - 1]) + 1 for s in live if (left := blocks[s] - before[s]) <= len(places[s])),
+                      default=STRETCH)
+            for s in live:
+                n = int(np.searchsorted(places[s], end))
+                before[s] += n
+                done[s] += n
+            start += end
+    return stretches
 
 
 def smoothed_weights(counts: dict[str, int], exponent: float = 0.5) -> dict[str, float]:
@@ -86,14 +95,15 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     sources' sizes. There must be one source name per weight, so their number is
     small. An empty table stays empty.
     """
-    source = F.coalesce("source", F.lit(""))
     # A source may hold most rows: its documents are numbered in parts, then the parts are added up.
     parts = max(1, documents.count() // 20_000)
-    keys = documents.select("doc_id", source.alias("source"), F.xxhash64("doc_id").alias("draw"))
-    keys = keys.withColumn("part", F.pmod(F.shiftright("draw", 20), F.lit(parts)).cast("int"))
-    nth = F.row_number().over(Window.partitionBy("source", "part").orderBy("draw", "doc_id")) - 1
-    numbered = written(keys.select("doc_id", "source", "part", nth.cast("long").alias("nth")), "numbered")
-    sizes = numbered.groupBy("source", "part").agg(F.count("*").alias("n"))
+    draw = F.xxhash64("doc_id")
+    # Rows keep their number with them, since a doc_id may be null or repeated.
+    rows = documents.select(
+        F.struct(*[c for c in documents.columns if c not in ("slot", "position")]).alias("row"),
+        F.coalesce("source", F.lit("")).alias("source"), draw.alias("draw"),
+        F.pmod(F.shiftright(draw, 20), F.lit(parts)).cast("int").alias("part"))
+    sizes = rows.groupBy("source", "part").agg(F.count("*").alias("n"))
     before = sizes.select("source", "part", (F.sum("n").over(
         Window.partitionBy("source").orderBy("part")) - F.col("n")).alias("earlier"))
     counts = {r["source"]: r["n"] for r in sizes.groupBy("source").agg(F.sum("n").alias("n")).collect()}
@@ -104,24 +114,21 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
 
     @F.pandas_udf("long")
     def slot(sources: pd.Series, blocks: pd.Series) -> pd.Series:
-        phases, own = shared.value
-        out = np.empty(len(sources), np.int64)
+        stretches, out = shared.value, np.empty(len(sources), np.int64)
         for name in sources.unique():
             here = (sources == name).to_numpy()
             k = blocks.to_numpy()[here]
-            first, phase = np.array(own[name]).T
-            at = np.searchsorted(first, k, side="right") - 1
+            at = np.searchsorted([before[name] for _, before, _, _ in stretches], k, side="right") - 1
             mine = np.empty(len(k), np.int64)
             for i in np.unique(at):
-                start, cycle, places = phases[phase[i]]
-                j = k[at == i] - first[i]
-                mine[at == i] = start + j // len(places[name]) * cycle + places[name][j % len(places[name])]
+                start, before, whole, done = stretches[i]
+                places = np.flatnonzero(np.array(schedule(whole, done, STRETCH)) == name)
+                mine[at == i] = start + places[k[at == i] - before[name]]
             out[here] = mine
         return pd.Series(out)
 
+    nth = F.row_number().over(Window.partitionBy("source", "part").orderBy("draw", "row")) - 1
     number = F.col("earlier") + F.col("nth")
-    placed = numbered.join(before, ["source", "part"]).select(
-        "doc_id", slot("source", F.floor(number / block)).alias("slot"), (number % block).alias("within"))
-    placed = placed.select("doc_id", "slot", (F.col("slot") * block + F.col("within")).alias("position"))
-    taken = [c for c in documents.columns if c not in ("slot", "position")]
-    return documents.select(*taken).join(placed, "doc_id")
+    placed = rows.withColumn("nth", nth.cast("long")).join(before, ["source", "part"]).select(
+        "row", slot("source", F.floor(number / block)).alias("slot"), (number % block).alias("within"))
+    return placed.select("row.*", "slot", (F.col("slot") * block + F.col("within")).alias("position"))

@@ -181,6 +181,29 @@ def test_mixture_keeps_shares_and_rows(spark):
     assert sorted(r.doc_id for r in rows) == list(range(500)) and len({r.position for r in rows}) == 500
 
 
+def test_uneven_weights_stay_within_a_block():
+    blocks = {f"s{i}": 40_000 for i in range(11)} | {"rare": 40_000}
+    weights = {s: (i + 1) ** 0.5 for i, s in enumerate(blocks)} | {"rare": 0.003}
+    whole, order = mixing.whole_weights(weights), []
+    for start, before, now, done in mixing.plan_mixture(blocks, weights):
+        if now != whole:
+            break
+        assert len(order) == start == sum(before.values())
+        order += mixing.schedule(now, done, mixing.STRETCH)
+    assert len(order) > 200_000
+    for source, weight in weights.items():
+        exact = weight / sum(weights.values()) * np.arange(1, len(order) + 1)
+        assert abs(np.cumsum(np.array(order) == source) - exact).max() < 1
+
+
+def test_mixture_keeps_rows_with_null_and_repeated_ids(spark):
+    table = documents(spark, [f"text {i}" for i in range(90)], sources=["ab"[i % 3 == 0] for i in range(90)])
+    table = table.withColumn("doc_id", F.when(F.col("doc_id") % 4 > 0, F.col("doc_id") % 5))
+    rows = mixing.mix_sources(table, block=4).collect()
+    assert sorted(r.text for r in rows) == sorted(f"text {i}" for i in range(90))
+    assert len({r.position for r in rows}) == 90
+
+
 def test_toxicity_ignores_group_terms(spark):
     draw = random.Random(6)
     word = lambda: "".join(draw.choices("abcdefgh", k=5))
