@@ -33,15 +33,15 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of the mixture; every document stays."""
+    """Put the documents in the order of the mixture, also kept as ``position``; every document stays."""
     # Texts cross two shuffles, so they travel compressed.
     mixed = mixing.mix_sources(docs.withColumn("text", compressed("text"))).orderBy("position")
-    return mixed.withColumn("text", decompressed("text")).select(*docs.columns)
+    return mixed.withColumn("text", decompressed("text")).select(*docs.columns, "position")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokenised documents in training sequences."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """Place the tokenised documents in training sequences that follow the mixture."""
+    return packing.pack_documents(docs, tokenizer_file(), order="position")
 
 
 STAGES = [

@@ -8,6 +8,9 @@ smallest piece gives way to two waiting ones as long as those fill the gap
 more tightly. One plan step covers all sequences that get the same lengths.
 Every piece then finds its place from its number among the pieces of its
 length, without a sort or a shuffle by length.
+
+Documents with a given order are packed in groups of neighbours, each planned on
+its own, so that the sequences follow that order.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from orderlens.llm.corpus import map_rows, written
 END_ID = 0
 #: Words whose ids a task remembers; beyond that it starts anew.
 REMEMBERED_WORDS = 500_000
+#: Places of an order that are packed together: more fill sequences better, fewer keep closer to the order.
+TOGETHER = 4096
 
 
 class WordIds(dict):
@@ -59,7 +64,8 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, parts))
 
 
-def cut_documents(documents: DataFrame, tokenizer: str, length: int = 2048, with_ids: bool = False) -> DataFrame:
+def cut_documents(documents: DataFrame, tokenizer: str, length: int = 2048, with_ids: bool = False,
+                  order: str | None = None) -> DataFrame:
     """Pieces of at most ``length`` tokens of every document.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. The
@@ -68,24 +74,25 @@ def cut_documents(documents: DataFrame, tokenizer: str, length: int = 2048, with
     of one token. Columns: doc_id, piece, start, length, ids_crc32, with
     ``with_ids`` also ids (4 bytes each), and for :func:`place_pieces` the
     writing task (``part``) and the piece's number there among those of its
-    length (``nth``).
+    length (``nth``). ``order`` names a column of whole numbers that becomes ``place``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
 
     def pieces(rows: Iterable[tuple]) -> Iterator[tuple]:
         words, seen = WordIds(shared.value), np.zeros(length + 1, np.int64)
         part, end = TaskContext.get().partitionId(), np.array([END_ID], "<u4").tobytes()
-        for doc_id, text in rows:
+        for doc_id, text, *place in rows:
             ids = words.of(text or "") + end
             for piece, at in enumerate(range(0, len(ids), 4 * length)):
                 own = ids[at : at + 4 * length]
                 n = len(own) // 4
-                yield (doc_id, piece, at // 4, n, zlib.crc32(own), part, int(seen[n]), *[own] * with_ids)
+                yield (doc_id, piece, at // 4, n, zlib.crc32(own), part, int(seen[n]), *[own] * with_ids, *place)
                 seen[n] += 1
 
-    return map_rows(documents.select("doc_id", "text"), pieces,
+    columns = ["doc_id", "text"] + ([F.col(order).cast("long")] if order else [])
+    return map_rows(documents.select(*columns), pieces,
                     "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
-                    + ", ids binary" * with_ids)
+                    + ", ids binary" * with_ids + ", place long" * bool(order))
 
 
 def _tighter_pair(free: np.ndarray, least: int, most: int) -> tuple[int, int] | None:
@@ -167,9 +174,44 @@ def place_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     return placed.select(*[c for c in pieces.columns if c not in ("part", "nth")], "place.sequence_id", "place.offset")
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048, with_ids: bool = False) -> DataFrame:
-    """Pack all documents into sequences of at most ``length`` tokens; one row per piece."""
-    return place_pieces(written(cut_documents(documents, tokenizer, length, with_ids), "pieces"), length)
+def place_in_order(pieces: DataFrame, length: int = 2048, together: int = TOGETHER) -> DataFrame:
+    """As :func:`place_pieces`, with sequences that follow the ``place`` of the documents.
+
+    Each ``together`` places in a row fill sequences of their own, numbered by the
+    first document in them.
+    """
+    kept = [c for c in pieces.columns if c not in ("part", "nth", "place")]
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["place", "piece"], ignore_index=True)
+        lengths = rows["length"].to_numpy()
+        waiting = {n: iter(np.flatnonzero(lengths == n)) for n in np.unique(lengths)}
+        filled = [[next(waiting[n]) for n in own]
+                  for times, own in plan_sequences(np.bincount(lengths, minlength=length + 1)) for _ in range(times)]
+        sequence, offset = np.empty((2, len(rows)), np.int64)
+        for i, own in enumerate(sorted(filled, key=min)):
+            sequence[own] = i
+            offset[own] = np.cumsum(lengths[own]) - lengths[own]
+        return rows[["group", *kept]].assign(sequence_id=sequence, offset=offset)
+
+    grouped = pieces.select(F.floor(F.col("place") / together).alias("group"), "place", *kept)
+    types = ", ".join(f"`{c}` {t}" for c, t in grouped.drop("place").dtypes)
+    filled = written(grouped.groupBy("group").applyInPandas(fill, f"{types}, sequence_id long, offset long"), "filled")
+    # One row for each group, so a single window can add them up.
+    sizes = filled.groupBy("group").agg((F.max("sequence_id") + 1).alias("n"))
+    before = sizes.select("group", (F.sum("n").over(Window.orderBy("group")) - F.col("n")).alias("earlier"))
+    return filled.join(before, "group").select(
+        *kept, (F.col("earlier") + F.col("sequence_id")).alias("sequence_id"), "offset")
+
+
+def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048, with_ids: bool = False,
+                   order: str | None = None, together: int = TOGETHER) -> DataFrame:
+    """Pack all documents into sequences of at most ``length`` tokens; one row per piece.
+
+    With ``order``, a column of whole numbers, the sequences follow it.
+    """
+    pieces = written(cut_documents(documents, tokenizer, length, with_ids, order), "pieces")
+    return place_in_order(pieces, length, together) if order else place_pieces(pieces, length)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import (
     language, licenses, mixing, neighbours, outliers, packing, repeats, secrets, simhash, toxicity)
 from orderlens.llm.components import connected_components
@@ -59,6 +60,23 @@ def test_packing_places_every_token_once(spark, texts):
     assert sum(len(r["ids"]) for r in whole) == 4 * sum(used.values())
 
 
+def test_packed_sequences_follow_the_mixture(spark):
+    # Source a has short texts and b long ones, so an order by length would part them.
+    sources = ["ab"[i % 4 == 0] for i in range(800)]
+    table = documents(spark, ["one two " * (40 if s == "b" else 3 + i % 5) for i, s in enumerate(sources)], sources=sources)
+    mixed = corpus_pipeline.mixed_by_source(spark, table, "").cache()
+    order = [r.source for r in mixed.orderBy("position").collect()]
+    packed = packing.pack_documents(mixed.repartition(5, "doc_id"), tokenizer_file(), 256, order="position", together=64)
+    rows = packed.orderBy("sequence_id", "offset").collect()
+    assert sorted(r.doc_id for r in rows if r.piece == 0) == list(range(800))
+    assert {r.sequence_id for r in rows} == set(range(rows[-1].sequence_id + 1))
+    places = Counter((r.sequence_id, r.offset + k) for r in rows for k in range(r.length))
+    assert set(places.values()) == {1} and max(k for _, k in places) < 256
+    found = [sources[r.doc_id] for r in rows if r.piece == 0]
+    for n in range(1, 801):
+        assert abs(found[:n].count("b") - order[:n].count("b")) <= 32
+
+
 def test_a_pair_replaces_the_smallest_piece():
     counts = np.bincount([6, 3, 2, 2], minlength=11)
     assert packing.plan_sequences(counts)[0] == (1, [6, 2, 2])
