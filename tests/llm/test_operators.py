@@ -77,6 +77,15 @@ def test_packed_sequences_follow_the_mixture(spark):
         assert abs(found[:n].count("b") - order[:n].count("b")) <= 32
 
 
+def test_near_copies_with_null_and_repeated_ids(spark, texts):
+    # Ids are null, or shared by documents that differ.
+    plain = texts[4:44]
+    table = documents(spark, [*plain, *plain]).withColumn("doc_id", F.when(F.col("doc_id") % 40 % 3 > 0, F.col("doc_id") % 7))
+    groups = simhash.near_duplicates(documents(spark, plain)).select("component_id").distinct().count()
+    kept = corpus_pipeline.without_near_copies(spark, table, "").collect()
+    assert len(kept) == len({r.text for r in kept}) == groups and any(r.doc_id is None for r in kept)
+
+
 def test_a_pair_replaces_the_smallest_piece():
     counts = np.bincount([6, 3, 2, 2], minlength=11)
     assert packing.plan_sequences(counts)[0] == (1, [6, 2, 2])
