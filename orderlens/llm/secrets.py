@@ -9,13 +9,12 @@ layers down still names a place in the document.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,7 +32,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run may be wrapped over lines.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+#: Where encoded data may begin within a run: behind a path part, a sign or a line end.
+BEGINS = re.compile(r"(?:^|(?<=[+/_\s-]))[A-Za-z0-9+/_-]")
+CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 #: Unpacked text is scanned in blocks of this many characters that overlap by a quarter.
 BLOCK = 1 << 20
 #: First bytes of compressed data and what opens it.
@@ -103,17 +106,51 @@ def _unicode(m: re.Match) -> str | None:
     return chr(code) if code < 0xD800 or 0xDFFF < code < 0x110000 else None
 
 
-def _readable(data: bytes) -> str | None:
-    """``data`` as text, if it is text without control characters."""
+def _readable(data: bytes) -> str:
+    """The text without control characters that ``data`` begins with."""
     try:
         text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
+    except UnicodeDecodeError as e:
+        text = data[: e.start].decode()
+    return CONTROL.split(text, maxsplit=1)[0]
+
+
+def _decoded(run: str) -> bytes:
+    """The bytes of a base64 run without padding."""
+    return base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
+
+
+def _encoded_layers(layer: Layer, m: re.Match) -> Iterator[Layer]:
+    """What the base64 run ``m`` of ``layer`` holds, from each place where data may begin."""
+    places = np.array([i for i, c in enumerate(m[0], m.start()) if not c.isspace()])
+    run = "".join(m[0].split()).rstrip("=").replace("-", "+").replace("_", "/")
+    # Up to where data was read already, for each step in which groups of four characters begin.
+    read = [0] * 4
+    for begin in BEGINS.finditer(m[0]):
+        at = int(np.searchsorted(places, m.start() + begin.start()))
+        if at < read[at % 4] or len(run) - at < 16:
+            continue
+        head = _decoded(run[at : at + 16])
+        opener = next((o for magic, o in PACKED if head.startswith(magic)), None)
+        if opener and (used := _packed_size(data := _decoded(run[at:]), opener)):
+            # Words on the next lines may look like more of the run.
+            read[at % 4] = end = min(len(run), at + -(-used * 4 // 3))
+            span = layer.origin(int(places[at]), m.end() if end == len(run) else int(places[end - 1]) + 1)
+            yield from (_whole(text, span) for text in _unpacked(data, opener))
+        elif len(_readable(head).encode()) > 8 and (text := _readable(_decoded(run[at:]))):
+            # Byte b of the data lies in characters 4b/3 and following of the run.
+            size = np.array([len(c.encode()) for c in text])
+            after = np.cumsum(size)
+            first, last = at + (after - size) * 4 // 3, at + -(-after * 4 // 3)
+            read[at % 4] = int(last[-1])
+            yield Layer(text, layer.starts[places[first]], layer.ends[places[np.minimum(last, len(run)) - 1]])
 
 
-def _unpacked(data: bytes, opener) -> Iterator[str]:
-    """Compressed text in overlapping blocks; memory holds one block, whatever the size."""
+def _unpacked(data: bytes, opener) -> Generator[str, None, int]:
+    """Compressed text in overlapping blocks; memory holds one block, whatever the size.
+
+    Returns how many bytes follow the compressed ones.
+    """
     unpacker, kept = opener(), ""
     limit = {"max_length": BLOCK}
     try:
@@ -130,7 +167,18 @@ def _unpacked(data: bytes, opener) -> Iterator[str]:
             yield kept
             kept = kept[-BLOCK // 4 :]
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return
+        return 0
+    return len(unpacker.unused_data)
+
+
+def _packed_size(data: bytes, opener) -> int:
+    """How many bytes of ``data`` belong to the compressed text it begins with; 0 if there is none."""
+    blocks, some = _unpacked(data, opener), False
+    while True:
+        try:
+            some = bool(next(blocks)) or some
+        except StopIteration as end:
+            return (len(data) - end.value) * some
 
 
 def _inner_layers(layer: Layer) -> Iterator[Layer]:
@@ -140,20 +188,7 @@ def _inner_layers(layer: Layer) -> Iterator[Layer]:
     if "\\" in layer.text and (new := _replaced(layer, UNICODE, _unicode)):
         yield new
     for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-        except binascii.Error:
-            continue
-        opener = next((o for magic, o in PACKED if data.startswith(magic)), None)
-        if opener:
-            yield from (_whole(text, layer.origin(*m.span())) for text in _unpacked(data, opener))
-        elif text := _readable(data):
-            # Byte b of the data lies in characters 4b/3 and following of the run.
-            size = np.array([len(c.encode()) for c in text])
-            after = np.cumsum(size)
-            first, last = m.start() + (after - size) * 4 // 3, m.start() + -(-after * 4 // 3)
-            yield Layer(text, layer.starts[first], layer.ends[np.minimum(last, m.end()) - 1])
+        yield from _encoded_layers(layer, m)
 
 
 def hidden_spans(text: str) -> set[tuple[str, int, int]]:

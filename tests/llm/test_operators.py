@@ -151,6 +151,22 @@ def test_secrets_in_plain_and_nested_layers(spark):
     assert cleaned[0].text is None and cleaned[2].text == "é [secret]" and cleaned[3].text == "x [secret] y"
 
 
+def test_secrets_in_wrapped_and_embedded_base64():
+    # All credentials here are made up for the test.
+    draw = random.Random(8)
+    note = "".join(draw.choices("abcdefgh \n", k=900)) + " AKIA" + "ABCDEFGH12345678 end"
+    for data in (note.encode(), gzip.compress(note.encode())):
+        for width in (64, 76):
+            lines = "\n".join(textwrap.wrap(base64.b64encode(data).decode(), width))
+            for before, after in (("", ""), ("see:\n", "\n\nEnd"), ("-----BEGIN CERTIFICATE-----\n", "\n-----END")):
+                (kind, start, end), = secrets.hidden_spans(before + lines + after)
+                assert kind == "access" and len(before) <= start < end <= len(before + lines)
+        for path in ("/callback/", "/a/call_back/", "x-"):
+            text = path + base64.urlsafe_b64encode(data).decode()
+            (kind, start, end), = secrets.hidden_spans(text)
+            assert kind == "access" and len(path) <= start < end <= len(text)
+
+
 def test_license_phrases_and_notices(spark):
     texts = [None, "", "Some words. All rights\nreserved! CC-BY 4", "Licensed under the Apache License, Version 2.0.",
              "a general public license general public license", "plain words only"]
