@@ -83,3 +83,8 @@ def decompressed(frames: pd.Series) -> pd.Series:
     """The texts that :func:`compressed` took."""
     unpacker = zstandard.ZstdDecompressor()
     return frames.map(lambda f: unpacker.decompress(f).decode(), na_action="ignore")
+
+
+def unpacked_text(frame: bytes | None) -> str:
+    """The text of one frame of :func:`compressed`; null is empty."""
+    return zstandard.ZstdDecompressor().decompress(frame).decode() if frame is not None else ""

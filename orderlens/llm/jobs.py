@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, licenses, mixing, neighbours, outliers, packing, repeats, secrets, simhash, toxicity
+from orderlens.llm import (
+    language, licenses, mixing, neighbours, outliers, packing, passages, repeats, secrets, simhash, toxicity)
 from orderlens.llm.corpus import fold, read_corpus
 
 #: File of the tokenizer whose ids are packed, in the folder that TOKENIZER_DIR names.
@@ -89,3 +90,10 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def earlier_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stood in an earlier one, and a digest of the others."""
+    found = passages.drop_repeated_passages(read_corpus(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
