@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
@@ -22,6 +23,11 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _folder(spark: SparkSession, name: str) -> str:
+    """A new folder's path under ``spark.checkpoint.dir``, which all executors share."""
+    return f"{checkpoint_root(spark).rstrip('/')}/orderlens/llm/{name}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
 
@@ -29,10 +35,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder is on storage that all executors share, so a lost executor costs
     nothing that was written.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/orderlens/llm/{name}-{uuid.uuid4().hex}"
+    path = _folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def kept_for(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`written`, for results that are written before the block ends; then the folder goes."""
+    spark = df.sparkSession
+    path = _folder(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def fold(key: str | Column, folds: int) -> Column:

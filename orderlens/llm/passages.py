@@ -12,8 +12,8 @@ through a suffix automaton of those before them. It gives the matching statistic
 for each word, the length of the longest string ending there that is known. Where
 that reaches a window's length, the window is a repeat.
 
-Equal passages are answered once. If too many different ones surround a core, they
-are dealt anew with whole windows for cores, so that a shard stays small however
+Equal passages are answered once. If too many different ones surround a core, each of
+their windows is a passage and a core of its own, so that a shard stays small however
 common a phrase is.
 """
 
@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import compressed, map_rows, unpacked_text, written
+from orderlens.llm.corpus import compressed, kept_for, map_rows, unpacked_text, written
 
 #: Words of a core.
 CORE = 4
@@ -171,23 +171,6 @@ def _with_own(documents: DataFrame, places: DataFrame, columns: list[str], how:
     return _keyed(documents).join(lists, "doc", how).select("doc", "doc_id", "text", "own")
 
 
-def _single_windows(documents: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
-    """The windows of ``crowded`` passages, each a passage whose core is the whole window."""
-    def rows(documents: Iterable[tuple]) -> Iterator[tuple]:
-        cut = Passages(window)
-        for doc, frame, own in documents:
-            data = unpacked_text(frame).encode()
-            digest = _digest(data)
-            own = [p for p in own if p["digest"] == digest]
-            if own:
-                _, _, core, content = cut.of(data, window)
-                for k in {p["start"] + k for p in own for k in range(p["windows"])}:
-                    yield doc, digest, k, 1, int(core[k]), int(content[k])
-
-    return map_rows(_with_own(documents, crowded, ["start", "windows"]).select("doc", "text", "own"), rows,
-                    f"{PLACE}, core long, content long", 4096)
-
-
 def _repeated(passages: DataFrame) -> DataFrame:
     """The passages whose core occurs more than once."""
     cores = passages.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
@@ -200,33 +183,56 @@ def _firsts(passages: DataFrame) -> DataFrame:
         "core", "content", "first.*")
 
 
-def _known_windows(documents: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
-    """Of the different passages, the windows that also occur in an earlier one: doc, digest, start, end in words."""
-    def cut_out(documents: Iterable[tuple]) -> Iterator[tuple]:
+def _later(passages: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The passages that aren't the first of their content."""
+    first = firsts.select("core", "content", F.struct("doc", "digest", "start").alias("first"))
+    return passages.join(first, ["core", "content"]).where(F.struct("doc", "digest", "start") > F.col("first"))
+
+
+def _texts(documents: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
+    """The words of ``firsts``; those of crowded cores window by window, with the window for core."""
+    def rows(documents: Iterable[tuple]) -> Iterator[tuple]:
         for doc, frame, own in documents:
             data = unpacked_text(frame).encode()
             digest, words = _digest(data), data.split()
             for p in own:
-                if p["digest"] == digest:
-                    yield (p["core"], doc, digest, p["start"],
-                           b" ".join(words[p["start"] : p["start"] + p["windows"] - 1 + window]))
-
+                if p["digest"] != digest:
+                    continue
+                start, windows = p["start"], p["windows"]
+                if p["crowded"]:
+                    for k in range(start, start + windows):
+                        own_words = b" ".join(words[k : k + window])
+                        yield _digest(own_words), doc, digest, k, 1, own_words, True
+                else:
+                    yield p["core"], doc, digest, start, windows, b" ".join(words[start : start + windows - 1 + window]), False
+
+    crowds = firsts.groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("core", F.lit(True).alias("crowded"))
+    wanted = firsts.join(crowds, "core", "left").withColumn("crowded", F.col("crowded").isNotNull())
+    own = _with_own(documents, wanted, ["start", "windows", "core", "crowded"]).select("doc", "text", "own")
+    return map_rows(own, rows, f"core long, {PLACE}, words binary, crowded boolean", 4096)
+
+
+def _known_windows(texts: DataFrame, window: int) -> DataFrame:
+    """Windows of different passages that also occur in an earlier one: doc, digest, start, end in words."""
     def stream(passages: Iterable[tuple]) -> Iterator[tuple]:
-        shard, size, last = SuffixAutomaton(), 0, None
+        shard, size, last = SuffixAutomaton(), 0, ()
         for core, doc, digest, start, words in passages:
-            if core != last and size > SHARD:
+            if size > SHARD and core != last[0]:
                 shard, size = SuffixAutomaton(), 0
-            last, words = core, words.split()
+            # Rows that repeat id and text bring the same passage twice.
+            if (core, doc, digest, start) == last:
+                continue
+            words = words.split()
             for k, matched in enumerate(shard.matches(words), start + 1):
                 if matched >= window:
                     yield doc, digest, k - window, k
             shard.add(words)
             size += len(words)
+            last = core, doc, digest, start
 
-    texts = map_rows(_with_own(documents, firsts, ["start", "windows", "core"]).select("doc", "text", "own"), cut_out,
-                     "core long, doc long, digest long, start int, words binary", 4096).distinct()
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = texts.repartition(parts, "core").sortWithinPartitions("core", "doc", "digest", "start")
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = ["core", "doc", "digest", "start"]
+    shards = texts.select(*place, "words").repartition(parts, "core").sortWithinPartitions(*place)
     return map_rows(shards, stream, "doc long, digest long, start int, end int", 4096)
 
 
@@ -237,18 +243,15 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     share an id apart; these count as earlier and later by digest. Rows that repeat
     both id and text are one document.
     """
-    passages = written(_passages(documents, window), "passages")
-    repeated = written(_repeated(passages), "repeated-passages")
+    with kept_for(_passages(documents, window), "passages") as passages:
+        repeated = written(_repeated(passages), "repeated-passages")
     firsts = written(_firsts(repeated), "first-passages")
-    crowds = firsts.groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("core")
-    if not crowds.isEmpty():
-        single = _repeated(written(_single_windows(documents, repeated.join(crowds, "core"), window), "single-windows"))
-        repeated = written(repeated.join(crowds, "core", "left_anti").unionByName(single), "dealt-passages")
-        firsts = written(_firsts(repeated), "first-passages")
-    first = firsts.select("core", "content", F.struct("doc", "digest", "start").alias("first"))
-    later = repeated.join(first, ["core", "content"]).where(F.struct("doc", "digest", "start") > F.col("first"))
-    later = later.select("doc", "digest", "start", (F.col("start") + F.col("windows") - 1 + window).alias("end"))
-    return later.union(_known_windows(documents, firsts, window))
+    texts = written(_texts(documents, firsts, window), "passage-texts")
+    # The windows of a crowd can be very many copies of one, so all but the first are found by a join.
+    single = texts.where("crowded").withColumn("content", F.col("core")).drop("words")
+    later = _later(repeated, firsts).unionByName(_later(single, _firsts(single)), allowMissingColumns=True)
+    return later.select("doc", "digest", "start", (F.col("start") + F.col("windows") - 1 + window).alias("end")).union(
+        _known_windows(texts.where("not crowded"), window))
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
