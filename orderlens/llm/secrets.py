@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
@@ -30,15 +31,18 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})")
+ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})")
+#: Characters that an escape may have behind the sign that begins it.
+LONGEST_ESCAPE = 9
 #: A run may be wrapped over lines.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
 #: Where encoded data may begin within a run: behind a path part, a sign or a line end.
 BEGINS = re.compile(r"(?:^|(?<=[+/_\s-]))[A-Za-z0-9+/_-]")
 CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
-#: Unpacked text is scanned in blocks of this many characters that overlap by a quarter.
+#: Unpacked text is scanned in blocks of about this many characters.
 BLOCK = 1 << 20
+#: A blank beside one of these may lie within a secret or an encoded run.
+JOINING = frozenset(" \t\r\n\v\f:=\"'")
 #: First bytes of compressed data and what opens it.
 PACKED = (
     (b"\x1f\x8b", lambda: zlib.decompressobj(31)),
@@ -64,6 +68,11 @@ class Layer:
     def __init__(self, text: str, starts: np.ndarray, ends: np.ndarray):
         self.text, self.starts, self.ends = text, starts, ends
 
+    @property
+    def flat(self) -> bool:
+        """Whether all characters came from the same span, which then takes no memory for each."""
+        return self.starts.strides == (0,)
+
     def origin(self, start: int, end: int) -> tuple[int, int]:
         return int(self.starts[start]), int(self.ends[end - 1])
 
@@ -77,33 +86,53 @@ def _whole(text: str, span: tuple[int, int]) -> Layer:
     return Layer(text, np.broadcast_to(span[0], len(text)), np.broadcast_to(span[1], len(text)))
 
 
-def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
-    """``layer`` with each match of ``pattern`` decoded, or None if nothing changes."""
-    parts, starts, ends, at = [], [], [], 0
-    for m in pattern.finditer(layer.text):
-        if (new := decode(m)) is None:
-            continue
-        a, b = layer.origin(*m.span())
-        parts += [layer.text[at : m.start()], new]
-        starts += [layer.starts[at : m.start()], np.full(len(new), a)]
-        ends += [layer.ends[at : m.start()], np.full(len(new), b)]
-        at = m.end()
-    if not at:
-        return None
-    return Layer("".join([*parts, layer.text[at:]]), np.concatenate([*starts, layer.starts[at:]]),
-                 np.concatenate([*ends, layer.ends[at:]]))
-
+def _plain(m: re.Match) -> str | None:
+    """What an escape stands for, or None if it stands for no character."""
+    if m[0][0] == "%":
+        try:
+            return bytes.fromhex(m[0].replace("%", "")).decode()
+        except UnicodeDecodeError:
+            return None
+    code = int(m[1] or m[2] or m[3], 16)
+    return chr(code) if code < 0xD800 or 0xDFFF < code < 0x110000 else None
 
-def _percent(m: re.Match) -> str | None:
-    try:
-        return bytes.fromhex(m[0].replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
 
+def _escapes(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and meaning of the escapes in ``text``.
 
-def _unicode(m: re.Match) -> str | None:
-    code = int(m[1] or m[2] or m[3], 16)
-    return chr(code) if code < 0xD800 or 0xDFFF < code < 0x110000 else None
+    An escape may stand for the sign that begins the next one. Such chains are
+    followed to their end at once, however many times a text was escaped.
+    """
+    at = 0
+    while m := ESCAPE.search(text, at):
+        at = m.end()
+        if new := _plain(m):
+            parts = [new]
+            while (sign := parts[-1][-1:]) and sign in "%\\":
+                more = ESCAPE.match(sign + text[at : at + LONGEST_ESCAPE])
+                if not more or not (new := _plain(more)):
+                    break
+                parts[-1:] = [parts[-1][:-1], new] if len(parts[-1]) > 1 else [new]
+                at += more.end() - 1
+            yield m.start(), at, "".join(parts)
+
+
+def _unescaped(layer: Layer) -> Layer | None:
+    """``layer`` with its escapes replaced by what they stand for, or None if it has none."""
+    parts, starts, ends, at = [], [], [], 0
+    for start, end, new in _escapes(layer.text):
+        a, b = layer.origin(start, end)
+        parts += [layer.text[at:start], new]
+        if not layer.flat:
+            starts += [layer.starts[at:start], np.full(len(new), a)]
+            ends += [layer.ends[at:start], np.full(len(new), b)]
+        at = end
+    if not at:
+        return None
+    text = "".join([*parts, layer.text[at:]])
+    if layer.flat:
+        return _whole(text, layer.origin(0, 1))
+    return Layer(text, np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
 
 
 def _readable(data: bytes) -> str:
@@ -120,6 +149,18 @@ def _decoded(run: str) -> bytes:
     return base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
 
 
+def _text_at(run: str, at: int) -> str:
+    """The text that a base64 run holds from ``at`` on, up to where it isn't readable any more."""
+    size = 1024
+    while True:
+        data = _decoded(run[at : at + size])
+        text = _readable(data)
+        # The last character may be cut.
+        if at + size >= len(run) or len(text.encode()) < len(data) - 3:
+            return text
+        size *= 4
+
+
 def _encoded_layers(layer: Layer, m: re.Match) -> Iterator[Layer]:
     """What the base64 run ``m`` of ``layer`` holds, from each place where data may begin."""
     places = np.array([i for i, c in enumerate(m[0], m.start()) if not c.isspace()])
@@ -137,38 +178,51 @@ def _encoded_layers(layer: Layer, m: re.Match) -> Iterator[Layer]:
             read[at % 4] = end = min(len(run), at + -(-used * 4 // 3))
             span = layer.origin(int(places[at]), m.end() if end == len(run) else int(places[end - 1]) + 1)
             yield from (_whole(text, span) for text in _unpacked(data, opener))
-        elif len(_readable(head).encode()) > 8 and (text := _readable(_decoded(run[at:]))):
+        elif len(_readable(head).encode()) > 8 and (text := _text_at(run, at)):
             # Byte b of the data lies in characters 4b/3 and following of the run.
             size = np.array([len(c.encode()) for c in text])
             after = np.cumsum(size)
             first, last = at + (after - size) * 4 // 3, at + -(-after * 4 // 3)
             read[at % 4] = int(last[-1])
+            if layer.flat:
+                yield _whole(text, layer.origin(0, 1))
+                continue
             yield Layer(text, layer.starts[places[first]], layer.ends[places[np.minimum(last, len(run)) - 1]])
 
 
+def _last_gap(text: str) -> int:
+    """Where ``text`` can be cut for good: at its last blank that no secret or encoded run contains; 0 if there is none."""
+    at = text.rfind(" ", 1, -1)
+    while at > 0 and (text[at - 1] in JOINING or text[at + 1] in JOINING):
+        at = text.rfind(" ", 1, at)
+    return max(at, 0)
+
+
 def _unpacked(data: bytes, opener) -> Generator[str, None, int]:
-    """Compressed text in overlapping blocks; memory holds one block, whatever the size.
+    """Compressed text in blocks that end at gaps, so that whatever is open at a block's end goes on in the next.
 
-    Returns how many bytes follow the compressed ones.
+    Memory holds one block and the longest stretch without a gap, whatever the size
+    of the text. Returns how many bytes follow the compressed ones.
     """
-    unpacker, kept = opener(), ""
-    limit = {"max_length": BLOCK}
+    unpacker, decoder, kept = opener(), codecs.getincrementaldecoder("utf-8")("replace"), []
+    staged, after = isinstance(unpacker, (bz2.BZ2Decompressor, lzma.LZMADecompressor)), 0
     try:
         while not unpacker.eof:
-            if isinstance(unpacker, (bz2.BZ2Decompressor, lzma.LZMADecompressor)):
-                more = unpacker.decompress(data, **limit)
-                data = b""
-            else:
-                more = unpacker.decompress(data, BLOCK)
-                data = unpacker.unconsumed_tail
+            more = unpacker.decompress(data, BLOCK)
+            data = b"" if staged else unpacker.unconsumed_tail
             if not more:
                 break
-            kept += more.decode("utf-8", "replace")
-            yield kept
-            kept = kept[-BLOCK // 4 :]
+            text = decoder.decode(more)
+            if gap := _last_gap(text):
+                yield "".join([*kept, text[:gap]])
+                kept, text = [], text[gap:]
+            kept.append(text)
+        after = len(unpacker.unused_data)
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return 0
-    return len(unpacker.unused_data)
+        pass
+    if kept:
+        yield "".join(kept)
+    return after
 
 
 def _packed_size(data: bytes, opener) -> int:
@@ -183,9 +237,7 @@ def _packed_size(data: bytes, opener) -> int:
 
 def _inner_layers(layer: Layer) -> Iterator[Layer]:
     """The layers that lie directly inside ``layer``."""
-    if "%" in layer.text and (new := _replaced(layer, PERCENT, _percent)):
-        yield new
-    if "\\" in layer.text and (new := _replaced(layer, UNICODE, _unicode)):
+    if ("%" in layer.text or "\\" in layer.text) and (new := _unescaped(layer)):
         yield new
     for m in BASE64.finditer(layer.text):
         yield from _encoded_layers(layer, m)
