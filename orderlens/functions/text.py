@@ -6,6 +6,8 @@ code generation next to the scan; none needs a Python worker.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ WHITESPACE = " \t\n\r\f\u000b"
 # Raw spellings of "nothing" besides a real NULL.
 NOTHING = ("", "null")
 
-# One comma-separated token that is a plain base-10 integer, allowing white
-# space around it.
-_ID_TOKEN = r"(?:^|,)\s*([0-9]+)\s*(?=,|$)"
+# One token of a list that is a plain base-10 integer, allowing white space
+# around it; {0} is the separator.
+_ID_TOKEN = r"(?:^|{0})\s*([0-9]+)\s*(?={0}|$)"
 _LEADING_DECIMAL = r"^([0-9]*\.?[0-9]+)"
 _LEADING_INTEGER = r"^([0-9]+)"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -39,14 +41,14 @@ def null_if_nothing(c: Column | str, sentinels: tuple[str, ...] = NOTHING) -> Co
     return F.when(~c.isin(*sentinels), c)
 
 
-def parse_id_list(c: Column | str) -> Column:
-    """Comma-separated ids as ``array<bigint>``, never NULL.
+def parse_id_list(c: Column | str, sep: str = ",") -> Column:
+    """Ids separated by ``sep`` as ``array<bigint>``, never NULL.
 
     Tokens are trimmed; tokens that are not plain base-10 integers are
     dropped, and so are integers too large for a bigint; the rest keep their
     written order and repeats. NULL, '' and 'null' give an empty list.
     """
-    ids = F.array_compact(F.regexp_extract_all(_col(c), F.lit(_ID_TOKEN), 1).try_cast("array<bigint>"))
+    ids = F.array_compact(F.regexp_extract_all(_col(c), F.lit(_ID_TOKEN.format(re.escape(sep))), 1).try_cast("array<bigint>"))
     return F.coalesce(ids, F.array().cast("array<bigint>"))
 
 

@@ -6,6 +6,8 @@ Each cleaner is one projection; where copies must collapse, one
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,29 +42,33 @@ def null_together(df: DataFrame, cols: list[str], sentinel: str = "null") -> Dat
     return df.withColumns({c: F.when(~hit, F.col(c)) for c in cols})
 
 
-def junk_tokens(c: str) -> Column:
-    """The non-empty comma tokens of ``c`` that are not plain integers."""
-    tokens = F.transform(F.split(F.col(c), ","), lambda t: strip_ws(t))
+def junk_tokens(c: str, sep: str = ",") -> Column:
+    """The non-empty tokens of the list ``c`` that are not plain integers."""
+    tokens = F.transform(F.split(F.col(c), re.escape(sep)), lambda t: strip_ws(t))
     return F.filter(tokens, lambda t: (t != "") & ~(t.rlike("^[0-9]+$") & t.try_cast("bigint").isNotNull()))
 
 
-def _n_junk(c: str) -> Column:
+def _n_junk(c: str, sep: str) -> Column:
     """Number of junk tokens of ``c``; none where the whole text means NULL."""
-    return F.when(strip_ws(c).isin(*NOTHING) | F.col(c).isNull(), 0).otherwise(F.size(junk_tokens(c)))
+    return F.when(strip_ws(c).isin(*NOTHING) | F.col(c).isNull(), 0).otherwise(F.size(junk_tokens(c, sep)))
 
 
-def parse_id_lists(df: DataFrame, cols: list[str], strict: bool = False) -> DataFrame:
-    """Comma-separated id text in ``cols`` as ``array<bigint>``, never NULL.
+def parse_id_lists(df: DataFrame, cols: list[str], sep: str = ",", slots: int | None = None,
+                   strict: bool = False) -> DataFrame:
+    """Id text in ``cols``, separated by ``sep``, as ``array<bigint>``, never NULL.
 
     Junk tokens are dropped; with ``strict=True`` a row holding one raises
-    instead, for inputs that must be clean.
+    instead, for inputs that must be clean. With ``slots``, the first ids of each
+    list are also given as columns of their own, ``<col>_1`` and so on, NULL where
+    the list is shorter; the list itself keeps all ids.
     """
-    parsed = {c: parse_id_list(c) for c in cols}
+    parsed = {c: parse_id_list(c, sep) for c in cols}
     if strict:
         for c in cols:
-            parsed[c] = F.when(_n_junk(c) == 0, parsed[c]).otherwise(
+            parsed[c] = F.when(_n_junk(c, sep) == 0, parsed[c]).otherwise(
                 F.raise_error(F.concat(F.lit(f"unparseable id list in {c}: "), F.col(c))))
-    return df.withColumns(parsed)
+    found = df.withColumns(parsed)
+    return found.withColumns({f"{c}_{k}": F.try_element_at(c, F.lit(k)) for c in cols for k in range(1, (slots or 0) + 1)})
 
 
 # How each measure kind is read from text.
@@ -110,7 +116,7 @@ def order_line_columns(raw: DataFrame, strict: bool = False) -> DataFrame:
     ``exclusions`` and ``extras`` become ``array<bigint>``: sentinels give an
     empty list, junk tokens are dropped, written order and repeats are kept.
     """
-    return parse_id_lists(raw, ["exclusions", "extras"], strict).select(*LINE_COLUMNS)
+    return parse_id_lists(raw, ["exclusions", "extras"], strict=strict).select(*LINE_COLUMNS)
 
 
 def clean_order_lines(raw: DataFrame, dedupe: bool = True, strict: bool = False) -> DataFrame:

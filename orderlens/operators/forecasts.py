@@ -6,46 +6,48 @@ combine map-side, so training reads all history whatever its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.ingredients import used_ingredients
 
-# Larger orders and distances share one group each, which bounds the number of groups.
-MOST_ITEMS, FARTHEST_KM = 10, 50
+# Orders of a wider group that are added to each narrower one, which steadies medians of few orders.
+PRIOR_ORDERS = 20
 
 
-def arrival_estimates(lines: DataFrame, deliveries: DataFrame, least_orders: int = 20,
-                      unknown: float = 30.0) -> DataFrame:
+def arrival_estimates(lines: DataFrame, deliveries: DataFrame, prior: int = PRIOR_ORDERS, unknown: float = 30.0) -> DataFrame:
     """order_id, order_time, minutes, estimate: orders of the latest month and when they arrive.
 
     ``minutes`` run from the order to its earliest arrival (NULL if unknown).
-    ``estimate`` is the median of earlier months' orders with as many items and as
-    many whole kilometres; with under ``least_orders`` of them, the median of those
-    with as many items, then of all, then ``unknown``.
+    ``estimate`` blends three medians of earlier months' orders: of those with as
+    many items and as many whole kilometres, of those with as many items, and of all.
+    Each counts by its number of orders, against ``prior`` for the next wider one.
+    Without earlier orders it is ``unknown``.
     """
     placed = lines.where("order_id is not null and order_time is not null").groupBy("order_id").agg(
-        F.min("order_time").alias("order_time"), F.least(F.count(F.lit(1)), F.lit(MOST_ITEMS)).alias("items"))
+        F.min("order_time").alias("order_time"), F.count(F.lit(1)).alias("items"))
     arrival = F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration"))
     arrivals = deliveries.where("order_id is not null").groupBy("order_id").agg(
         F.min(F.when(F.col("cancellation").isNull(), arrival)).alias("arrival"), F.min("distance").alias("distance"))
     seconds = F.timestamp_diff("SECOND", F.col("order_time"), F.col("arrival"))
-    km = F.coalesce(F.round(F.least("distance", F.lit(FARTHEST_KM))), F.lit(-1)).cast("int")
     orders = placed.join(arrivals, "order_id", "left").select(
-        "order_id", "order_time", "items", km.alias("km"), (seconds / 60).alias("minutes"))
+        "order_id", "order_time", "items", F.coalesce(F.round("distance"), F.lit(-1.0)).alias("km"), (seconds / 60).alias("minutes"))
 
     month = F.date_trunc("month", lines.agg(F.max("order_time")).scalar())
     earlier = orders.where((F.col("order_time") < month) & F.col("minutes").isNotNull())
     median = F.percentile_approx("minutes", 0.5, 1000)
     medians = earlier.rollup("items", "km").agg(
         F.grouping_id().alias("level"), median.alias("median"), F.count(F.lit(1)).alias("n"))
-    alike = medians.where((F.col("level") == 0) & (F.col("n") >= least_orders)).select(
-        "items", "km", F.col("median").alias("alike"))
-    as_large = medians.where((F.col("level") == 1) & (F.col("n") >= least_orders)).select(
-        "items", F.col("median").alias("as_large"))
+    alike = medians.where("level = 0").select("items", "km", F.col("median").alias("alike"), F.col("n").alias("n_alike"))
+    as_large = medians.where("level = 1").select("items", F.col("median").alias("as_large"), F.col("n").alias("n_as_large"))
     latest = orders.where(F.col("order_time") >= month).join(alike, ["items", "km"], "left").join(as_large, "items", "left")
-    return latest.select("order_id", "order_time", "minutes", F.coalesce(
-        "alike", "as_large", earlier.agg(median).scalar(), F.lit(unknown)).alias("estimate"))
+
+    def blended(own: str, wider: Column) -> Column:
+        n = F.col(f"n_{own}")
+        return F.coalesce((n * F.col(own) + prior * wider) / (n + prior), wider)
+
+    every = F.coalesce(earlier.agg(median).scalar(), F.lit(unknown))
+    return latest.select("order_id", "order_time", "minutes", blended("alike", blended("as_large", every)).alias("estimate"))
 
 
 def ingredient_demand_forecast(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame,

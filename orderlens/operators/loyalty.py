@@ -264,6 +264,26 @@ def approx_daily_buyers(purchases: DataFrame, lg_k: int = 14) -> DataFrame:
     return purchases.groupBy(DAY).agg(F.hll_sketch_estimate(sketch).alias("n_customers"))
 
 
+def buyer_summaries(purchases: DataFrame, lg_k: int = 14) -> DataFrame:
+    """order_date, buyers: one sketch per day of who bought, of at most 2^lg_k bytes and a little more."""
+    return purchases.where(DAY + " is not null").groupBy(DAY).agg(F.hll_sketch_agg(CUST, lg_k).alias("buyers"))
+
+
+def buyers_in_any_period(summaries: DataFrame) -> DataFrame:
+    """first_month, last_month, n_customers: estimated different buyers of each period of whole months.
+
+    Reads only the sketches of :func:`buyer_summaries`. Someone who buys in several
+    months counts once. Periods begin and end with months that have purchases.
+    """
+    months = summaries.groupBy(F.trunc(DAY, "month").alias("month")).agg(F.hll_union_agg("buyers").alias("buyers"))
+    months = months.withColumn("all", months.agg(F.collect_set("month")).scalar())
+    # Each month's sketch goes to every period around it.
+    periods = months.select("month", "buyers", "all", F.explode(F.filter("all", lambda m: m <= F.col("month"))).alias("first_month"))
+    periods = periods.select("buyers", "first_month", F.explode(F.filter("all", lambda m: m >= F.col("month"))).alias("last_month"))
+    return periods.groupBy("first_month", "last_month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("n_customers"))
+
+
 def _buying_months(purchases: DataFrame) -> DataFrame:
     """customer_id, month, returns: each customer's months, and whether they buy in the next one too.
 

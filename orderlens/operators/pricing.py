@@ -1,8 +1,8 @@
 """Revenue of delivered items and per-day / per-customer delivery summaries.
 
 A line's price is set by its product name: ``Vegetarian`` costs 10, every
-other product 12 (both parameters). Lines whose product has no name are
-left out. Amounts are integer sums, exact at any scale.
+other product 12 (both parameters). Lines whose product has no name bring no
+revenue, but count in the summaries per day and customer. Amounts are integer sums, exact at any scale.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ def price_of(name: Column, prices: dict[str, int] | None = None,
 
 
 def priced_lines(lines: DataFrame, products: DataFrame, prices: dict[str, int] | None = None,
-                 default_price: int = DEFAULT_PRICE) -> DataFrame:
-    """Lines with pizza_name and price; lines of unnamed products left out."""
+                 default_price: int = DEFAULT_PRICE, keep_unnamed: bool = False) -> DataFrame:
+    """Lines with pizza_name and price; lines of unnamed products are left out, or kept with price 0."""
+    if keep_unnamed:
+        named = products.withColumn("price", price_of(F.col("pizza_name"), prices, default_price))
+        return lines.join(named, "pizza_id", "left").withColumn("price", F.coalesce("price", F.lit(0).cast("long")))
     return lines.join(products, "pizza_id").withColumn(
         "price", price_of(F.col("pizza_name"), prices, default_price))
 
@@ -96,7 +99,7 @@ def daily_delivery_report(lines: DataFrame, deliveries: DataFrame, products: Dat
     status, so the join is order-sized, and the day totals are a small
     final aggregate.
     """
-    orders = priced_lines(lines, products).groupBy("order_id").agg(
+    orders = priced_lines(lines, products, keep_unnamed=True).groupBy("order_id").agg(
         F.min("order_time").alias("order_time"), F.count(F.lit(1)).alias("n_items"),
         F.sum("price").alias("amount"))
     joined = orders.join(_order_status(deliveries), "order_id", "left")
@@ -112,7 +115,7 @@ def daily_delivery_report(lines: DataFrame, deliveries: DataFrame, products: Dat
 
 def customer_order_summary(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
     """One row per customer: orders, items, delivered items, amount, first and last order."""
-    priced = priced_lines(lines, products)
+    priced = priced_lines(lines, products, keep_unnamed=True)
     per_order = priced.groupBy("customer_id", "order_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("amount"),
         F.min("order_time").alias("first"), F.max("order_time").alias("last"))

@@ -25,22 +25,26 @@ def duplicate_groups(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
-def key_violations(df: DataFrame, key: str, label: str) -> DataFrame:
-    """Key values that are NULL or held by more than one row.
+def key_violations(df: DataFrame, keys: str | list[str], **facts: Column) -> DataFrame:
+    """Values of ``keys``, one column or several, that hold a NULL or belong to more than one row.
 
-    Output: ``key``, ``n_rows`` and ``n_names`` (distinct trimmed non-null
-    values of ``label``).
+    Output: the key columns, ``n_rows`` and any ``facts``, aggregates by name that
+    help to tell the rows apart.
     """
-    return (df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct(strip_ws(label)).alias("n_names"))
-            .where(F.col(key).isNull() | (F.col("n_rows") > 1)))
+    keys = [keys] if isinstance(keys, str) else keys
+    found = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), *[c.alias(name) for name, c in facts.items()])
+    return found.where((F.col("n_rows") > 1) | F.greatest(*[F.isnull(k).cast("int") for k in [*keys, keys[0]]]).cast("boolean"))
 
 
-def missing_parents(child_counts: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Rows of ``child_counts`` whose non-null ``key`` has no row in ``parent``."""
-    return (child_counts.where(F.col(key).isNotNull())
-            .join(parent.select(key).where(F.col(key).isNotNull()), key, "left_anti"))
+def missing_parents(child: DataFrame, parent: DataFrame, on: str | dict[str, str]) -> DataFrame:
+    """Rows of ``child`` whose key has no row in ``parent``.
+
+    ``on`` names the key column, or maps each column of ``child`` to that of
+    ``parent``. Rows with a NULL in the key refer to nothing and are left out.
+    """
+    on = {on: on} if isinstance(on, str) else on
+    known = parent.select(*[F.col(p).alias(c) for c, p in on.items()])
+    return child.dropna(subset=[*on]).join(known, [*on], "left_anti").select(*child.columns)
 
 
 def count_by(df: DataFrame, key: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import strip_ws
-from orderlens.operators import cleaning, couriers, forecasts, ingredients, orders, pricing, quality
+from orderlens.operators import cleaning, couriers, forecasts, ingredients, orders, pricing, quality, shifts
 from orderlens.plans.writing import write_results
 from orderlens.session import work_dir
 from orderlens.sources.tables import read_raw, read_table, write_table
@@ -113,7 +113,7 @@ def prepare(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def topping_key_check(raw_toppings: DataFrame) -> DataFrame:
     """topping_id values that are NULL or on several rows of the raw ingredient list."""
-    return quality.key_violations(raw_toppings, "topping_id", "topping_name")
+    return quality.key_violations(raw_toppings, "topping_id", n_names=F.count_distinct(strip_ws("topping_name")))
 
 
 def recipe_topping_check(recipes: DataFrame, raw_toppings: DataFrame) -> DataFrame:
@@ -215,11 +215,8 @@ def member_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Customers with several member rows."""
     members = read_raw(spark, root, "members").select(
         strip_ws("customer_id").alias("customer_id"), "join_date")
-    return (members.groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct("join_date").alias("n_dates"),
-                 F.min("join_date").alias("first_join"))
-            .where(F.col("n_rows") > 1))
+    return quality.key_violations(members, "customer_id", n_dates=F.count_distinct("join_date"),
+                                  first_join=F.min("join_date")).where("n_rows > 1")
 
 
 def courier_key_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -245,6 +242,16 @@ def peak_deliveries_by_day(spark: SparkSession, root: str) -> DataFrame:
     return couriers.peak_deliveries_by_day(_t(spark, root).deliveries)
 
 
+def overlapping_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that one courier was delivering at the same time: joint trips or wrongly entered times."""
+    return shifts.overlapping_deliveries(_t(spark, root).delivery_rows)
+
+
+def courier_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each courier's shifts began and ended, and how much of them was spent delivering."""
+    return shifts.courier_shifts(_t(spark, root).deliveries)
+
+
 def area_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     """Success and speed of deliveries per home area of the courier at the time."""
     t = _t(spark, root)

@@ -173,6 +173,24 @@ def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return visits.items_bought_together(read_raw(spark, root, "visit_items"), read_raw(spark, root, "menu"))
 
 
+def items_bought_in_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of three or more menu items that are often bought in one visit, as candidates for set menus."""
+    out = work_dir(spark, "items_bought_in_groups", root)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{out}/{name}")
+        return read_table(spark, f"{out}/{name}")
+
+    return visits.items_bought_in_groups(read_raw(spark, root, "visit_items"), read_raw(spark, root, "menu"), keep)
+
+
+def buyers_in_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated different buyers of any period of months, from one small stored summary per day."""
+    out = f"{work_dir(spark, 'buyers_in_any_period', root)}/days"
+    write_table(loyalty.buyer_summaries(raw_loyalty_tables(spark, root).purchases), out)
+    return loyalty.buyers_in_any_period(read_table(spark, out))
+
+
 def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of different buyers per day (HyperLogLog sketch)."""
     return loyalty.approx_daily_buyers(raw_loyalty_tables(spark, root).purchases)

@@ -13,8 +13,8 @@ products AS (
   GROUP BY pizza_id
 ),
 priced AS (
-  SELECT lines.*, p.pizza_name, CASE WHEN p.pizza_name = 'Vegetarian' THEN 10 ELSE 12 END AS price
-  FROM lines JOIN products p USING (pizza_id)
+  SELECT lines.*, p.pizza_name, CASE WHEN p.pizza_id IS NULL THEN 0 WHEN p.pizza_name = 'Vegetarian' THEN 10 ELSE 12 END AS price
+  FROM lines LEFT JOIN products p USING (pizza_id)
 ),
 ro AS (
   SELECT order_id, runner_id,

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from orderlens.functions.text import strip_ws
 from orderlens.operators import cleaning, couriers, ingredients, loyalty, pricing, quality
 from orderlens.sources.schemas import RAW_SCHEMAS
 
@@ -135,7 +138,7 @@ def test_rounding_ties_on_distances(spark):
 def test_key_checks_find_null_duplicate_and_orphan_keys(spark):
     toppings = raw(spark, "pizza_toppings", [(1, "A"), (1, " A "), (2, "B"), (2, "C"), (None, "D"), (3, "E")])
     got = sorted((r.topping_id or 0, r.n_rows, r.n_names)
-                 for r in quality.key_violations(toppings, "topping_id", "topping_name").collect())
+                 for r in quality.key_violations(toppings, "topping_id", n_names=F.count_distinct(strip_ws("topping_name"))).collect())
     assert got == [(0, 1, 1), (1, 2, 1), (2, 2, 2)]
     recipes = cleaning.clean_recipes(raw(spark, "pizza_recipes", [(1, "1, 9"), (2, " x ")]))
     orphans = quality.missing_parents(recipes, toppings, "topping_id").collect()
