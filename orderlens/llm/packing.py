@@ -22,9 +22,11 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from orderlens.llm.corpus import map_rows, written
 
@@ -210,8 +212,25 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048, wit
 
     With ``order``, a column of whole numbers, the sequences follow it.
     """
-    pieces = written(cut_documents(documents, tokenizer, length, with_ids, order), "pieces")
-    return place_in_order(pieces, length, together) if order else place_pieces(pieces, length)
+    pieces = cut_documents(documents, tokenizer, length, with_ids, order)
+    if with_ids:
+        # Ids are written and shuffled several times, in a fraction of their size.
+        pieces = pieces.withColumn("ids", _squeezed("ids"))
+    pieces = written(pieces, "pieces")
+    placed = place_in_order(pieces, length, together) if order else place_pieces(pieces, length)
+    return placed.withColumn("ids", _restored("ids")) if with_ids else placed
+
+
+@F.pandas_udf(BinaryType())
+def _squeezed(ids: pd.Series) -> pd.Series:
+    packer = zstandard.ZstdCompressor(level=1)
+    return ids.map(packer.compress)
+
+
+@F.pandas_udf(BinaryType())
+def _restored(frames: pd.Series) -> pd.Series:
+    unpacker = zstandard.ZstdDecompressor()
+    return frames.map(unpacker.decompress)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -258,6 +258,15 @@ def test_toxicity_ignores_group_terms(spark):
     model = toxicity.train(table, labels)
     assert model.score("you wretched one") > 0.5 > model.score("a muslim family") and model.score(None) < 0.5
     assert abs(model.score("a muslim family") - model.score("a buddhist family")) < 0.1
+    # Without the penalty, the neutral mention looks more toxic.
+    blind = toxicity.train(table, labels, fairness=0)
+    assert blind.score("a muslim family") > 3 * model.score("a muslim family")
+
+
+def test_each_group_term_is_swapped_alone():
+    swaps = list(toxicity.counterfactuals({"a", "muslim", "woman"}))
+    assert len(swaps) == 5 + 3 and all(lost and gained for lost, gained in swaps)
+    assert not list(toxicity.counterfactuals({"a", "family"}))
 
 
 def test_languages(spark, small):
