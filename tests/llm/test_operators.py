@@ -214,6 +214,26 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [r.vec_id for r in rows if r.query_id == q] == best
 
 
+def test_equal_scores_go_to_smaller_ids(spark):
+    # Different vectors with one score: only the first component counts for the query.
+    draw = np.random.default_rng(8)
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [0.1, *draw.normal(size=2).tolist()]) for i in draw.permutation(np.arange(1, 1500)).tolist()]
+    odd = [(2000, [9.0]), (2001, [9.0, 9.0])]
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") == 0, 20, factor=1.0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 21)) and {r.score for r in found} == {0.1}
+    assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_relaxed_search_finds_most(spark):
+    draw = np.random.default_rng(9)
+    vectors = draw.normal(size=(3000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    exact, relaxed = ({(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, 20, factor).collect()}
+                      for factor in (1.0, 1.1))
+    assert len(exact) == 3000 and len(exact & relaxed) >= 0.9 * len(exact)
+
+
 def test_mixture_keeps_shares_and_rows(spark):
     order = mixing.schedule({"a": 500, "b": 333, "c": 167})
     for source, share in (("a", 0.5), ("b", 0.333), ("c", 0.167)):
