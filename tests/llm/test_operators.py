@@ -6,6 +6,7 @@ import base64
 import gzip
 import os
 import random
+import re
 import textwrap
 import zlib
 from collections import Counter
@@ -180,12 +181,50 @@ def test_license_phrases_and_notices(spark):
 def test_wrapped_license_notices(spark):
     # Wrapped comments as in source files, behind so many words that notices begin anywhere in a window.
     texts = ["plain words " * k + "\n" + textwrap.fill(notice, 60, initial_indent=" * ", subsequent_indent=" * ")
-             for k, (_, notice) in enumerate(licenses.NOTICES * 3)]
+             for k, (_, notice, _) in enumerate(licenses.NOTICES * 3)]
     rows = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, texts)).collect()}
-    for i, (label, _) in enumerate(licenses.NOTICES * 3):
+    for i, (label, _, _) in enumerate(licenses.NOTICES * 3):
         assert label in rows[i].labels.split(",") and rows[i].score == 1
 
 
+def test_other_licenses_are_not_labelled(spark):
+    texts = {"This program is released under the BSD license.": "",
+             "Licensed under the GNU General Public License, version 2.0": "gpl",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation": "gpl,lgpl",
+             "The Apache tribe released a license under the version of 2 or 0 elders": ""}
+    rows = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, list(texts))).collect()}
+    assert [rows[i].labels for i in range(len(texts))] == list(texts.values())
+
+
+def test_notices_match_as_when_comparing_every_stretch(spark):
+    draw = random.Random(6)
+    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+    common = sorted({w for _, notice, _ in licenses.NOTICES for w in split(notice)})
+    texts = []
+    for k in range(300):
+        words = split(licenses.NOTICES[k % len(licenses.NOTICES)][1])
+        for _ in range(draw.randint(0, 5)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 1)] = draw.choices(common, k=draw.randint(0, 1))
+        around = lambda: draw.choices(common, k=draw.randint(0, 90))
+        texts.append(" ".join(around() + words + around()))
+    # Ids may be null or repeated; each row is judged alone.
+    table = spark.createDataFrame([(None if i % 3 else 7, t, str(i)) for i, t in enumerate(texts)], "doc_id long, text string, note string")
+    expected = []
+    for i, text in enumerate(texts):
+        words, labels = split(text), {label for phrase, label in licenses.PHRASES if f" {phrase} " in f" {text} "}
+        for label, notice, names in licenses.NOTICES:
+            whole = split(notice)
+            for at in range(len(words)):
+                stretch = set(words[at : at + len(whole)])
+                if stretch >= set(names.split()) and len(stretch & set(whole)) >= 0.8 * len(set(whole)):
+                    labels.add(label)
+        expected.append((None if i % 3 else 7, len(words), ",".join(sorted(labels))))
+    found = [(r.doc_id, r.n_words, r.labels) for r in licenses.scan_licenses(table).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str) and len({labels for *_, labels in expected}) > 8
+
+
 def test_text_statistics():
     assert outliers.text_statistics(None) == (0, 0, 0, 0, 0)
     assert outliers.text_statistics("a b c d e f a b c d e\n#é\n#é\n \n ") == (13, 15, 2, 1, 10)
