@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.numeric import exact_sum_double
 from orderlens.functions.text import dollars
 from orderlens.operators.orders import delivered_lines, delivered_order_ids
 
@@ -19,6 +20,8 @@ DEFAULT_PRICE = 12
 # Ingredient id charged by the surcharge, and the charge per item or extra.
 SURCHARGE_TOPPING = 4
 EXTRA_FEE = 1
+# What couriers are paid per kilometre.
+PAY_PER_KM = 0.30
 
 
 def price_of(name: Column, prices: dict[str, int] | None = None,
@@ -130,3 +133,45 @@ def customer_order_summary(lines: DataFrame, deliveries: DataFrame, products: Da
         F.coalesce(F.sum(F.when(delivered, F.col("amount"))), zero).alias("amount"),
         F.min("first").alias("first_order_time"),
         F.max("last").alias("last_order_time"))
+
+
+def order_table(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order: customer, time, items, value, outcome, courier, waiting time and speed.
+
+    ``status`` is 'delivered' if any courier row of the order isn't cancelled,
+    'cancelled' if all are, and 'waiting' if there is none. The courier's figures
+    come from one row, the delivered one that was picked up first. The value
+    counts cancelled orders too, and lines of unnamed products as 0. Both sides are
+    reduced to one row per order before they meet.
+    """
+    orders = priced_lines(lines, products, keep_unnamed=True).groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
+        F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("amount"))
+    # The least struct; NULLs sort first, so a flag before each value puts them last.
+    facts = ["pickup_time", "runner_id", "distance", "duration"]
+    row = F.struct(F.isnotnull("cancellation").alias("cancelled"),
+                   *[c for fact in facts for c in (F.isnull(fact).alias(f"no_{fact}"), F.col(fact))])
+    chosen = deliveries.groupBy("order_id").agg(F.min(row).alias("row"))
+    status = F.when(F.col("row").isNull(), "waiting").when(F.col("row.cancelled"), "cancelled").otherwise("delivered")
+    found = orders.join(chosen, "order_id", "left").select(
+        *orders.columns, status.alias("status"), "row.runner_id", "row.pickup_time", "row.distance", "row.duration")
+    seconds = F.timestamp_diff("SECOND", F.col("order_time"), F.col("pickup_time"))
+    return found.withColumns({"wait_minutes": seconds.cast("double") / 60,
+                              "speed_kmh": F.try_divide(F.col("distance") * 60, F.col("duration"))})
+
+
+def profit_by_month(lines: DataFrame, deliveries: DataFrame, products: DataFrame,
+                    pay_per_km: float = PAY_PER_KM) -> DataFrame:
+    """Per month of ordering: delivered revenue, kilometres driven for it, the couriers' pay and what is left.
+
+    Unknown distances add nothing; an order that was delivered in several trips
+    counts each. Courier rows without order lines belong to no month.
+    """
+    orders = priced_lines(lines, products, keep_unnamed=True).groupBy("order_id").agg(
+        F.trunc(F.min("order_time"), "month").alias("month"), F.sum("price").alias("amount"))
+    trips = deliveries.where(F.col("cancellation").isNull()).groupBy("order_id").agg(
+        F.coalesce(exact_sum_double("distance"), F.lit(0.0)).alias("km"))
+    months = orders.join(trips, "order_id").groupBy("month").agg(
+        F.sum("amount").alias("amount"), exact_sum_double("km").alias("km"))
+    pay = F.col("km") * pay_per_km
+    return months.select("month", "amount", "km", pay.alias("courier_pay"), (F.col("amount") - pay).alias("profit"))

@@ -47,6 +47,20 @@ def missing_parents(child: DataFrame, parent: DataFrame, on: str | dict[str, str
     return child.dropna(subset=[*on]).join(known, [*on], "left_anti").select(*child.columns)
 
 
+def changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Different rows that two versions of a table don't hold equally often.
+
+    Output: the columns of ``before``, ``n_before`` and ``n_after``. NULL equals
+    NULL. Copies are counted before the shuffle, so a row repeated many times
+    costs one counted row per task.
+    """
+    flagged = lambda df, old, new: df.select(
+        *before.columns, F.lit(old).cast("long").alias("n_before"), F.lit(new).cast("long").alias("n_after"))
+    counts = flagged(before, 1, 0).union(flagged(after, 0, 1)).groupBy(*before.columns).agg(
+        F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+    return counts.where(F.col("n_before") != F.col("n_after"))
+
+
 def count_by(df: DataFrame, key: str, name: str) -> DataFrame:
     """Rows per value of ``key`` as column ``name``."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))

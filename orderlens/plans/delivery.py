@@ -545,6 +545,24 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     return pricing.customer_order_summary(t.lines, t.delivery_rows, t.products)
 
 
+def write_order_table(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the table of orders to ``out``, replacing an earlier one, and read it back."""
+    t = _t(spark, root)
+    write_table(pricing.order_table(t.lines, t.delivery_rows, t.products), out)
+    return read_table(spark, out)
+
+
+def order_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order with items, value, outcome, courier, waiting time and speed, for analysts."""
+    return write_order_table(spark, root, work_dir(spark, "order_table", root))
+
+
+def profit_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue per month, less the couriers' pay by the kilometre."""
+    t = _t(spark, root)
+    return pricing.profit_by_month(t.lines, t.deliveries, t.products)
+
+
 # -------------------------------------------------------------- the report
 
 # Results written by the delivery report, in the order they are computed.
