@@ -1,6 +1,6 @@
-"""Estimates learned from past orders: arrival times and daily ingredient demand.
+"""Estimates learned from the past: arrival times, daily ingredient demand and customers' spend.
 
-Both models are small tables of medians or means, built by aggregations that
+The models are small tables of medians or means, built by aggregations that
 combine map-side, so training reads all history whatever its size.
 """
 
@@ -13,6 +13,8 @@ from orderlens.operators.ingredients import used_ingredients
 
 # Orders of a wider group that are added to each narrower one, which steadies medians of few orders.
 PRIOR_ORDERS = 20
+# Months of purchases that a forecast of spend looks back on.
+SPEND_MONTHS = 12
 
 
 def arrival_estimates(lines: DataFrame, deliveries: DataFrame, prior: int = PRIOR_ORDERS, unknown: float = 30.0) -> DataFrame:
@@ -83,3 +85,34 @@ def ingredient_demand_forecast(lines: DataFrame, deliveries: DataFrame, recipes:
     return found.select(
         "topping_id", "day", F.when(F.col("day") <= last, F.coalesce("n", F.lit(0))).cast("long").alias("quantity"),
         F.coalesce(F.col("level") * F.col("share"), F.lit(0.0)).alias("forecast"))
+
+
+def customer_spend_forecast(purchases: DataFrame, menu: DataFrame, months: int = SPEND_MONTHS) -> DataFrame:
+    """customer_id, month, amount, forecast: each customer's spend in the latest month and in the next.
+
+    A forecast is the customer's mean monthly spend over the ``months`` before, or
+    as many as there are, months without a purchase included. So it follows from
+    earlier purchases alone, and a single large month moves it little. The latest
+    month lists customers who bought before it, with what they really spent; the
+    next one lists all, with a NULL amount. Purchases without a price count as 0.
+    """
+    month = F.trunc("order_date", "month")
+    spent = purchases.where(F.col("order_date").isNotNull()).join(menu.select("product_id", "price"), "product_id", "left")
+    spent = spent.groupBy("customer_id", month.alias("month")).agg(
+        F.coalesce(F.sum("price"), F.lit(0)).cast("long").alias("amount"))
+    first, latest = purchases.agg(F.min(month), F.max(month)).first()
+    first, latest = F.lit(first).cast("date"), F.lit(latest).cast("date")
+    following = F.add_months(latest, 1)
+
+    def mean_before(target: Column) -> Column:
+        known = F.least(F.lit(months), F.greatest(F.lit(1), F.months_between(target, first).cast("int")))
+        recent = (F.col("month") < target) & (F.col("month") >= F.add_months(target, -months))
+        return F.coalesce(F.sum(F.when(recent, F.col("amount"))), F.lit(0)) / known
+
+    customers = spent.groupBy("customer_id").agg(
+        F.min("month").alias("since"), mean_before(latest).alias("then"), mean_before(following).alias("next"),
+        F.coalesce(F.sum(F.when(F.col("month") == latest, F.col("amount"))), F.lit(0).cast("long")).alias("spent"))
+    row = lambda target, amount, forecast: F.struct(
+        target.alias("month"), amount.cast("long").alias("amount"), F.col(forecast).cast("double").alias("forecast"))
+    rows = F.array(row(latest, F.col("spent"), "then"), row(following, F.lit(None), "next"))
+    return customers.select("customer_id", "since", F.inline(rows)).where(F.col("since") < F.col("month")).drop("since")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, loyalty, visits
+from orderlens.operators import cleaning, forecasts, loyalty, visits
 from orderlens.plans.writing import write_results
 from orderlens.session import work_dir
 from orderlens.sources.tables import read_raw, read_table, write_table
@@ -196,6 +196,12 @@ def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
     return loyalty.approx_daily_buyers(raw_loyalty_tables(spark, root).purchases)
 
 
+def customer_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """What each customer will probably spend next month, and how the latest month was forecast."""
+    t = raw_loyalty_tables(spark, root)
+    return forecasts.customer_spend_forecast(t.purchases, t.menu)
+
+
 # Results written by the loyalty report, in the order they are computed.
 REPORT_QUERIES = {
     "customer_spend": lambda t: loyalty.customer_spend(t.purchases, t.menu),

@@ -7,8 +7,10 @@ import os
 from collections import defaultdict
 from statistics import mean, median
 
+from pyspark.sql import functions as F
+
 from orderlens.operators import forecasts
-from orderlens.plans import delivery
+from orderlens.plans import delivery, loyalty
 
 LINES = ("order_id long, customer_id long, pizza_id long, exclusions array<bigint>, extras array<bigint>, "
          "order_time timestamp_ntz")
@@ -78,3 +80,28 @@ def test_demand_of_a_steady_shop(spark):
     assert all(abs(r.forecast - (r.topping_id < 3)) < 1e-9 for r in rows)
     assert {r.quantity for r in rows if r.topping_id == 3} == {0, None}
     assert forecasts.ingredient_demand_forecast(lines.limit(0), deliveries, recipes, toppings).collect() == []
+
+
+def test_customer_spend_forecast_follows_earlier_months(spark):
+    day = lambda month, n=3: dt.date(2021, month, n)
+    rows = [("a", day(1), 1), ("a", day(1), 1), ("a", day(3), 2), ("a", day(4), 1), ("b", day(4), 2), ("c", day(2), 9)]
+    purchases = spark.createDataFrame(rows, "customer_id string, order_date date, product_id long")
+    menu = spark.createDataFrame([(1, "tea", 3), (2, "rice", 12), (9, "gift", None)], "product_id long, product_name string, price int")
+    found = forecasts.customer_spend_forecast(purchases, menu).orderBy("month", "customer_id").collect()
+    assert [tuple(r) for r in found] == [
+        ("a", day(4, 1), 3, 6.0), ("c", day(4, 1), 0, 0.0),
+        ("a", day(5, 1), None, 5.25), ("b", day(5, 1), None, 3.0), ("c", day(5, 1), None, 0.0)]
+    assert forecasts.customer_spend_forecast(purchases.limit(0), menu).count() == 0
+
+
+def test_customer_spend_forecast_beats_repeating_the_last_month(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    latest = loyalty.customer_spend_forecast(spark, root).where("amount IS NOT NULL")
+    month = latest.first().month
+    before = (month - dt.timedelta(days=1)).replace(day=1)
+    t = loyalty.raw_loyalty_tables(spark, root)
+    repeated = t.purchases.where(F.trunc("order_date", "month") == F.lit(before)).join(t.menu, "product_id").groupBy(
+        "customer_id").agg(F.sum("price").alias("repeated"))
+    errors = latest.join(repeated, "customer_id", "left").agg(
+        F.sum(F.abs(F.col("forecast") - F.col("amount"))), F.sum(F.abs(F.coalesce("repeated", F.lit(0)) - F.col("amount"))), F.count("*")).first()
+    assert errors[2] >= 1000 and errors[0] <= 0.9 * errors[1], errors
