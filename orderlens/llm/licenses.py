@@ -1,8 +1,8 @@
 """License notices in text, by phrases and by set similarity with known notices.
 
 A text matches a notice if some stretch of as many words as the notice has
-contains a given share of its distinct words, the words that tell it from other
-notices among them. Each text is cut into overlapping windows, whatever its line
+contains a given share of its distinct words. Notices that differ from those of other
+licenses by little more than a name must also have that name there. Each text is cut into overlapping windows, whatever its line
 ends, so that every such stretch lies whole in one of them, and the windows are
 joined with a table of notices. Words are put in one global order, rarest first.
 Then a match needs a common word among the first few of both sides (prefix
@@ -24,26 +24,27 @@ from orderlens.llm.corpus import written
 #: Phrases that name a license wherever their words stand in a row.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
-#: Opening or characteristic sentences of common license notices, with the words that no match may lack.
+#: Opening or characteristic sentences of common license notices. Where other licenses use nearly the same
+#: sentence, the third field has the words of the license's name, which no match may lack.
 NOTICES = (
     ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
     ("mit", "Released under the MIT License", "mit"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-     "charge obtaining"),
+     ""),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted",
-     "redistribution binary"),
+     ""),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation", "program gnu"),
+            "General Public License as published by the Free Software Foundation", "gnu"),
     ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
-             "Lesser General Public License", "gnu lesser"),
+             "Lesser General Public License", "lesser"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted", "purpose fee"),
-    ("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
+            "is hereby granted", ""),
+    ("unlicense", "This is free and unencumbered software released into the public domain", ""),
     ("creative-commons", "This work is licensed under a Creative Commons Attribution 4.0 International License",
-     "creative commons"),
+     "commons"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights",
-     "waived copyright"),
+     ""),
 )
 
 #: Everything but words.
@@ -58,6 +59,24 @@ def _words_array(words: list[str]) -> Column:
     return F.array(*map(F.lit, words)) if words else F.array().cast("array<string>")
 
 
+def _least_common(words: list[str], containment: float) -> int:
+    """How many of a notice's distinct words a match has."""
+    return math.ceil(containment * len(set(words)) - 1e-9)
+
+
+def _signal_words(notices: tuple[tuple[str, str, str], ...], containment: float) -> list[str]:
+    """Words of which every match of any notice has at least one.
+
+    These are a notice's required words or, where it has none, one more of its words than a
+    match may lack. The longest are taken, as they are rare in other text.
+    """
+    found = set()
+    for _, text, names in notices:
+        words = sorted(set(_notice_words(text)), key=lambda w: (-len(w), w))
+        found |= set(names.split() or words[: len(words) - _least_common(words, containment) + 1])
+    return sorted(found)
+
+
 def phrase_places(words: Column, phrases: tuple[tuple[str, str], ...]) -> Column:
     """Indexes of ``words``, an array, at which any of the phrases begins, one per phrase and place."""
     longest = max(len(phrase.split()) for phrase, _ in phrases)
@@ -89,7 +108,7 @@ def scan_licenses(documents: DataFrame, notices: tuple[tuple[str, str, str], ...
     also where ids are null or repeated.
     """
     longest = max((len(_notice_words(text)) for _, text, _ in notices), default=1)
-    telling = _words_array(sorted({w for _, _, names in notices for w in names.split()}))
+    telling = _words_array(_signal_words(notices, containment))
 
     # Beyond A-Z, lower() only changes letters that no phrase or notice has.
     lower = F.lower(F.coalesce("text", F.lit("")))
@@ -137,7 +156,7 @@ def _matching_windows(scanned: DataFrame, notices: tuple[tuple[str, str, str], .
     for label, text, names in notices:
         words = _notice_words(text)
         ordered = sorted(set(words), key=order.get)
-        least = math.ceil(containment * len(ordered))
+        least = _least_common(words, containment)
         prefixes += [(w, label, ordered, names.split(), len(words), i, least)
                      for i, w in enumerate(ordered[: len(ordered) - least + 1])]
     table = scanned.sparkSession.createDataFrame(

@@ -197,6 +197,17 @@ def test_other_licenses_are_not_labelled(spark):
     assert [rows[i].labels for i in range(len(texts))] == list(texts.values())
 
 
+def test_notices_without_required_words_need_only_the_share(spark):
+    texts = ["Permission is hereby granted, free, to any person getting a copy of this software",
+             "Use in source and binary forms, with or without modification, are permitted",
+             "Permission to use, copy, modify, and/or distribute this software with or without fee is hereby granted"]
+    rows = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert [rows[i].labels for i in range(3)] == ["mit", "bsd", "isc"]
+    own = (("house", "These recipes may be cooked at home but never sold", ""),)
+    found = licenses.scan_licenses(documents(spark, ["these recipes may be cooked at home, never sold", "recipes"]), own)
+    assert sorted((r.doc_id, r.labels, r.score) for r in found.collect()) == [(0, "house", 0.9), (1, "", 0.0)]
+
+
 def test_notices_match_as_when_comparing_every_stretch(spark):
     draw = random.Random(6)
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
