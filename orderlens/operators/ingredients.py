@@ -12,12 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleaning import LINE_COLUMNS
 from orderlens.operators.common import top_rows
 from orderlens.operators.orders import delivered_lines
 
-EXCLUSION, EXTRA = 0, 1
-
 
 def _name_or_id(name: str, key: str) -> Column:
     return F.coalesce(F.col(name), F.col(key).cast("string"))
@@ -101,35 +98,15 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
 def order_item_labels(lines: DataFrame, products: DataFrame, names: DataFrame) -> DataFrame:
     """order_id, label: 'Product[ - Exclude a, b][ - Extra c, d]' for every line.
 
-    Names keep list order and repeats. Unmodified lines are labelled in a
-    projection. Modified lines explode their modifiers, meet the ingredient
-    list in a join, and regroup by the line's six columns (a key of clean
-    lines), so every group is one line's few modifiers.
+    Names keep list order and repeats. The ingredient list, a short one, is put
+    into one map that every line looks its modifiers up in, so no line is moved.
     """
-    labelled = lines.join(products, "pizza_id", "left").withColumn(
-        "product", _name_or_id("pizza_name", "pizza_id"))
-    plain_mask = (F.size("exclusions") == 0) & (F.size("extras") == 0)
-    plain = labelled.where(plain_mask).select("order_id", F.col("product").alias("label"))
-
-    modified = labelled.where(~plain_mask)
-    mods = modified.select(
-        *LINE_COLUMNS, "product",
-        F.explode(F.concat(
-            F.transform("exclusions", lambda x, i: F.struct(F.lit(EXCLUSION).alias("kind"), i.alias("pos"), x.alias("id"))),
-            F.transform("extras", lambda x, i: F.struct(F.lit(EXTRA).alias("kind"), i.alias("pos"), x.alias("id")))))
-        .alias("m"))
-    named = mods.join(names.withColumnRenamed("topping_id", "_id"),
-                      F.col("m.id") == F.col("_id"), "left")
-    items = named.select(
-        *LINE_COLUMNS, "product",
-        F.struct(F.col("m.kind").alias("kind"), F.col("m.pos").alias("pos"),
-                 F.coalesce("topping_name", F.col("m.id").cast("string")).alias("name")).alias("item"))
-    grouped = items.groupBy(*LINE_COLUMNS, "product").agg(F.sort_array(F.collect_list("item")).alias("items"))
-
-    def part(kind: int, title: str) -> Column:
-        chosen = F.filter("items", lambda it: it["kind"] == kind)
-        return F.when(F.size(chosen) > 0,
-                      F.concat(F.lit(title), F.array_join(F.transform(chosen, lambda it: it["name"]), ", ")))
-
-    label = F.concat_ws(" - ", F.col("product"), part(EXCLUSION, "Exclude "), part(EXTRA, "Extra "))
-    return plain.unionByName(grouped.select("order_id", label.alias("label")))
+    listed = names.where("topping_id is not null and topping_name is not null")
+    named = lines.join(products, "pizza_id", "left").withColumn("names", listed.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name")))).scalar())
+
+    def part(column: str, title: str) -> Column:
+        shown = F.transform(column, lambda t: F.coalesce(F.try_element_at("names", t), t.cast("string")))
+        return F.when(F.size(column) > 0, F.concat(F.lit(title), F.array_join(shown, ", ")))
+
+    label = F.concat_ws(" - ", _name_or_id("pizza_name", "pizza_id"), part("exclusions", "Exclude "), part("extras", "Extra "))
+    return named.select("order_id", label.alias("label"))

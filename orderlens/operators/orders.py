@@ -25,8 +25,10 @@ def delivered_order_ids(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("cancellation").isNull()).select("order_id")
 
 
-def delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Lines of delivered orders."""
+def delivered_lines(lines: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+    """Lines of delivered orders. Without ``deliveries``, all ``lines`` are such already."""
+    if deliveries is None:
+        return lines
     return lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
 
 

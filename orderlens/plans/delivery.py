@@ -46,6 +46,15 @@ class DeliveryTables:
         """
         return cleaning.delivery_columns(self.raw("runner_orders"))
 
+    @cached_property
+    def delivered_lines(self) -> DataFrame:
+        """Lines of delivered orders, without order times."""
+        return orders.delivered_lines(self.lines, self.delivery_rows).drop("order_time")
+
+    @cached_property
+    def prep_times(self) -> DataFrame:
+        return couriers.order_prep_times(self.lines, self.delivery_rows)
+
     @cached_property
     def recipes(self) -> DataFrame:
         return cleaning.clean_recipes(self.raw("pizza_recipes"))
@@ -71,9 +80,10 @@ class DeliveryTables:
         return cleaning.courier_registry(self.couriers)
 
 
-# Clean tables written by the preparation run, with how each is built.
+# Clean tables written by the preparation run, with how each is built. Raw lines of an
+# order go to one task, which removes copies; so later counts per order find them together.
 CLEAN_TABLES: dict[str, Callable[[DeliveryTables], DataFrame]] = {
-    "lines": lambda t: t.lines,
+    "lines": lambda t: cleaning.clean_order_lines(t.raw("customer_orders").repartition("order_id")),
     "deliveries": lambda t: t.deliveries,
     "recipes": lambda t: t.recipes,
     "products": lambda t: t.products,
@@ -574,21 +584,20 @@ REPORT_QUERIES: dict[str, Callable[[DeliveryTables], DataFrame]] = {
     "customer_distance_whole": lambda t: couriers.customer_distance_whole(t.lines, t.deliveries),
     "customer_product_counts": lambda t: orders.customer_product_counts(t.lines, t.products),
     "largest_order": lambda t: orders.largest_order(t.lines),
-    "largest_delivered_order": lambda t: orders.largest_delivered_order(t.lines, t.delivery_rows),
+    "largest_delivered_order": lambda t: orders.largest_delivered_order(t.delivered_lines, None),
     "orders_with_changes": lambda t: orders.orders_with_changes(t.lines),
     "orders_without_changes": lambda t: orders.orders_without_changes(t.lines),
-    "delivered_change_counts": lambda t: orders.delivered_change_counts(t.lines, t.delivery_rows),
-    "delivered_by_product": lambda t: orders.delivered_by_product(t.lines, t.delivery_rows, t.products),
-    "delivered_with_both_changes": lambda t: orders.delivered_with_both_changes(t.lines, t.delivery_rows),
+    "delivered_change_counts": lambda t: orders.delivered_change_counts(t.delivered_lines, None),
+    "delivered_by_product": lambda t: orders.delivered_by_product(t.delivered_lines, None, t.products),
+    "delivered_with_both_changes": lambda t: orders.delivered_with_both_changes(t.delivered_lines, None),
     "volume_by_hour": lambda t: orders.volume_by_hour(t.lines),
     "volume_by_weekday": lambda t: orders.volume_by_weekday(t.lines),
     "signups_by_iso_week": lambda t: couriers.signups_by_iso_week(t.registry),
     "signups_by_period": lambda t: couriers.signups_by_period(t.registry),
     "avg_pickup_minute": lambda t: couriers.avg_pickup_minute(t.deliveries),
     "avg_pickup_wait": lambda t: couriers.avg_pickup_wait(t.lines, t.delivery_rows),
-    "order_prep_times": lambda t: couriers.order_prep_times(t.lines, t.delivery_rows),
-    "prep_time_correlation": lambda t: couriers.prep_time_correlation(
-        couriers.order_prep_times(t.lines, t.deliveries)),
+    "order_prep_times": lambda t: t.prep_times,
+    "prep_time_correlation": lambda t: couriers.prep_time_correlation(t.prep_times),
     "customer_distance": lambda t: couriers.customer_distance(t.lines, t.deliveries),
     "duration_spread": lambda t: couriers.duration_spread(t.deliveries),
     "delivery_speed": lambda t: couriers.delivery_speed(t.deliveries),
@@ -597,9 +606,9 @@ REPORT_QUERIES: dict[str, Callable[[DeliveryTables], DataFrame]] = {
     "extra_counts": lambda t: ingredients.extra_counts(t.lines, t.names),
     "exclusion_counts": lambda t: ingredients.exclusion_counts(t.lines, t.names),
     "order_item_labels": lambda t: ingredients.order_item_labels(t.lines, t.products, t.names),
-    "revenue": lambda t: pricing.revenue(t.lines, t.delivery_rows, t.products),
-    "revenue_with_surcharge": lambda t: pricing.revenue_with_surcharge(t.lines, t.delivery_rows, t.products),
-    "revenue_with_extras": lambda t: pricing.revenue_with_extras(t.lines, t.delivery_rows, t.products),
+    "revenue": lambda t: pricing.revenue(t.delivered_lines, None, t.products),
+    "revenue_with_surcharge": lambda t: pricing.revenue_with_surcharge(t.delivered_lines, None, t.products),
+    "revenue_with_extras": lambda t: pricing.revenue_with_extras(t.delivered_lines, None, t.products),
 }
 
 
@@ -608,10 +617,15 @@ def run_delivery_report(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     The clean tables are written first (``out/tables``) and every result
     reads them back, so cleaning runs once and each result's lineage starts
-    at a written table. Returns result, n_rows (from the written files).
+    at a written table. So are the lines of delivered orders and the orders'
+    preparation times, which several results need: lines meet deliveries once.
+    Returns result, n_rows (from the written files).
     """
     prepare(spark, root, f"{out}/tables")
     tables = WrittenTables(spark, f"{out}/tables")
+    shared = {"delivered_lines": tables.delivered_lines, "prep_times": tables.prep_times}
+    write_results(spark, {name: (lambda df=df: df) for name, df in shared.items()}, f"{out}/tables")
+    tables.__dict__.update({name: read_table(spark, f"{out}/tables/{name}") for name in shared})
     results = {name: (lambda build=build: build(tables)) for name, build in REPORT_QUERIES.items()}
     return write_results(spark, results, out)
 

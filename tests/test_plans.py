@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from orderlens.operators import ingredients
 from orderlens.plans import delivery, loyalty, reference_sql
 
 # Batch jobs that return a plan without writing anything.
@@ -55,3 +56,13 @@ def test_windows_are_partitioned(spark, small, name, fn):
         if "Window [" in line and "], [], [" in line:
             assert name in WHOLE_TABLE_WINDOWS, (name, line.strip()[:120])
             assert "TakeOrderedAndProject" in plan or "limit" in plan.lower()
+
+
+def test_labels_move_no_lines(spark):
+    lines = spark.createDataFrame([(1, 7, 1, [2, 9, 2], [3], None), (2, 7, 5, [], [], None)],
+                                  "order_id long, customer_id long, pizza_id long, exclusions array<long>, extras array<long>, order_time timestamp_ntz")
+    products = spark.createDataFrame([(1, "Meat Lovers")], "pizza_id long, pizza_name string")
+    names = spark.createDataFrame([(2, "Beef"), (3, "Ham"), (9, None)], "topping_id long, topping_name string")
+    labels = ingredients.order_item_labels(lines, products.hint("broadcast"), names)
+    assert "hashpartitioning" not in _plan(labels)
+    assert sorted(map(tuple, labels.collect())) == [(1, "Meat Lovers - Exclude Beef, 9, Beef - Extra Ham"), (2, "5")]
