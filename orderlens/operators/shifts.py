@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Seconds that hardly any delivery exceeds.
+STRETCH = 8192
+
+
 def _under_way(deliveries: DataFrame) -> DataFrame:
     """``deliveries`` that were made, with the second at which each began and ended."""
     made = deliveries.where("cancellation is null and runner_id is not null and pickup_time is not null")
@@ -18,31 +22,36 @@ def _under_way(deliveries: DataFrame) -> DataFrame:
         "end", F.col("start") + 60 * F.greatest(F.coalesce("duration", F.lit(0)), F.lit(0)).cast("long"))
 
 
+def _stretch(seconds: Column) -> Column:
+    """Length of the stretches of time for a delivery of so many seconds: ``STRETCH`` or 16, 256, ... times that."""
+    steps = F.ceil(F.log2(seconds / STRETCH) / 4)
+    return (STRETCH * F.pow(F.lit(16.0), F.greatest(steps, F.lit(0)))).cast("long")
+
+
 def overlapping_deliveries(deliveries: DataFrame) -> DataFrame:
     """Orders that one courier was delivering at once: runner_id, order_a (the lesser id), order_b, overlap_minutes.
 
-    Of several rows of an order, those with the longest overlap count. Time is cut
-    into stretches whose length is the next power of two above a delivery's own, so
-    that it touches at most two. A delivery meets others of its courier only in
-    shared stretches, at each length that occurs, however long some deliveries are.
+    Of several rows of an order, those with the longest overlap count. Deliveries
+    overlap if one begins while the other is under way. Time is cut into stretches,
+    for most deliveries of ``STRETCH`` seconds and for longer ones of 16 times that,
+    and so on, so that a delivery touches at most two. It is looked up in the stretch
+    in which another of its courier begins, at each length that occurs.
     """
     known = _under_way(deliveries).where("duration > 0 and order_id is not null").select(
-        "runner_id", "order_id", "start", "end", F.ceil(F.log2(F.col("end") - F.col("start"))).cast("int").alias("level"))
-    known = known.distinct()
-    known = known.withColumn("levels", known.agg(F.collect_set("level")).scalar())
+        "runner_id", "order_id", "start", "end", _stretch(F.col("end") - F.col("start")).alias("size"))
+    known = known.distinct().withColumn("sizes", known.agg(F.collect_set("size")).scalar())
 
-    def stretches(level: Column) -> Column:
-        size = F.pow(F.lit(2.0), level)
-        first, last = (F.floor(F.col(c) / size).cast("long") for c in ("start", "end"))
-        return F.transform(F.sequence(first, last), lambda at: F.struct(level.alias("size"), at.alias("at")))
+    def place(seconds: Column, size: Column) -> Column:
+        return F.floor(seconds / size).cast("long")
 
     def met(prefix: str, places: Column) -> DataFrame:
         return known.select("runner_id", F.inline(places), *[F.col(c).alias(f"{prefix}_{c}") for c in ("order_id", "start", "end")])
 
-    longer = met("b", stretches(F.col("level")))
-    shorter = met("a", F.flatten(F.transform(F.filter("levels", lambda s: s >= F.col("level")), stretches)))
-    pairs = shorter.join(longer, ["runner_id", "size", "at"]).where("a_order_id <> b_order_id")
-    overlap = F.least("a_end", "b_end") - F.greatest("a_start", "b_start")
+    touched = F.sequence(place(F.col("start"), F.col("size")), place(F.col("end"), F.col("size")))
+    under_way = met("a", F.transform(touched, lambda at: F.struct(F.col("size").alias("size"), at.alias("at"))))
+    begun = met("b", F.transform("sizes", lambda size: F.struct(size.alias("size"), place(F.col("start"), size).alias("at"))))
+    pairs = under_way.join(begun, ["runner_id", "size", "at"]).where("a_order_id <> b_order_id and a_start <= b_start")
+    overlap = F.least("a_end", "b_end") - F.col("b_start")
     return pairs.select("runner_id", F.least("a_order_id", "b_order_id").alias("order_a"),
                         F.greatest("a_order_id", "b_order_id").alias("order_b"), overlap.alias("overlap")).where(
         "overlap > 0").groupBy("runner_id", "order_a", "order_b").agg((F.max("overlap") / 60).alias("overlap_minutes"))

@@ -8,6 +8,7 @@ from itertools import combinations
 from math import prod
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, loyalty, pricing, quality, shifts, visits
 
@@ -113,3 +114,9 @@ def test_id_lists_with_slots(spark):
     table = spark.createDataFrame([("4; 5;x;6",), ("7",), (None,)], "ids string")
     found = cleaning.parse_id_lists(table, ["ids"], sep=";", slots=2).collect()
     assert [tuple(r) for r in found] == [([4, 5, 6], 4, 5), ([7], 7, None), ([], None, None)]
+
+
+def test_deliveries_of_usual_length_are_looked_up_once(spark):
+    seconds = spark.createDataFrame([(60,), (1500,), (8192,), (8193,), (131072,), (131073,)], "s long")
+    found = [r[0] for r in seconds.select(shifts._stretch(F.col("s"))).collect()]
+    assert found == [8192, 8192, 8192, 131072, 131072, 2097152]
