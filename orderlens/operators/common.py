@@ -14,22 +14,25 @@ EXPAND_CHUNK = 10_000
 def expand_counts(df: DataFrame, n_col: str = "n", chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Turn each row with count ``n`` back into ``n`` identical rows.
 
-    Each count is split into chunks of at most ``chunk`` copies and the
-    chunks are hash-spread over partitions before they expand, so a row
-    counting millions of copies (one customer buying all day) is emitted by
-    many tasks and no task emits more than ``chunk`` copies of it. The
-    spreading shuffle moves counted rows, not copies. ``n_col`` is dropped.
+    Counts of at most ``chunk`` expand where they are. Larger ones are split into
+    chunks of that many copies, which are hash-spread over partitions before
+    they expand, so a row counting millions of copies (one customer buying all
+    day) is emitted by many tasks and no task emits more than ``chunk`` copies
+    of it. Only those large counts are shuffled. ``n_col`` is dropped.
     """
     keep = [c for c in df.columns if c != n_col]
     n = F.col(n_col)
+
+    def expanded(rows: DataFrame, size: str) -> DataFrame:
+        return rows.select(*keep, F.explode(F.array_repeat(F.lit(0), F.col(size).cast("int"))).alias("_copy")).drop("_copy")
+
     last_chunk = F.floor((n - 1) / chunk).cast("int")
-    chunks = df.select(*keep, n, F.explode(F.sequence(F.lit(0), last_chunk)).alias("_chunk"))
+    chunks = df.where(n > chunk).select(*keep, n, F.explode(F.sequence(F.lit(0), last_chunk)).alias("_chunk"))
     sized = chunks.select(
         *keep, "_chunk",
-        F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int").alias("_size"))
+        F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).alias("_size"))
     spread = sized.repartition(*keep, "_chunk")
-    return (spread.select(*keep, F.explode(F.array_repeat(F.lit(0), F.col("_size"))).alias("_copy"))
-            .drop("_copy"))
+    return expanded(df.where(n <= chunk), n_col).unionByName(expanded(spread, "_size"))
 
 
 def top_rows(df: DataFrame, group: list[str], value: str, lowest: bool = False) -> DataFrame:

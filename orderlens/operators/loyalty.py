@@ -48,12 +48,29 @@ def purchase_counts(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy(CUST, DAY, PID).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _matched_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    return purchase_counts(purchases).join(menu, PID)
+def member_purchase_counts(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Matched purchase counts with product name, price and the customer's join date, NULL for others.
+
+    Written once, they serve several results: functions that are given them as
+    ``purchases``, and None for the other tables, neither count nor join again.
+    A customer's rows are put together, which are days x products at most.
+    """
+    return purchase_counts(purchases).repartition(CUST).join(menu, PID).join(members, CUST, "left")
+
+
+def _matched_counts(purchases: DataFrame, menu: DataFrame | None) -> DataFrame:
+    return purchases if menu is None else purchase_counts(purchases).join(menu, PID)
+
+
+def _matched_rows(purchases: DataFrame, menu: DataFrame | None) -> DataFrame:
+    """Matched purchases with ``n``, how many of them each row stands for."""
+    return purchases if menu is None else matched_purchases(purchases, menu).withColumn("n", F.lit(1))
 
 
 def _member_counts(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Matched purchase counts of members, with their join date."""
+    if members is None:
+        return purchases.where("join_date is not null")
     return _matched_counts(purchases, menu).join(members, CUST)
 
 
@@ -66,8 +83,8 @@ def _product_factor(multipliers: dict[str, int]) -> Column:
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """customer_id, total_spent: sum of menu price over matched purchases."""
-    return (matched_purchases(purchases, menu).groupBy(CUST)
-            .agg(F.sum("price").alias("total_spent")))
+    return (_matched_rows(purchases, menu).groupBy(CUST)
+            .agg(F.sum(F.col("price") * F.col("n")).alias("total_spent")))
 
 
 def visit_days(purchases: DataFrame) -> DataFrame:
@@ -83,8 +100,7 @@ def first_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def product_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """product_name, n: matched purchases per name (ids sharing a name add up)."""
-    return (matched_purchases(purchases, menu).groupBy("product_name")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return _matched_rows(purchases, menu).groupBy("product_name").agg(F.sum("n").alias("n"))
 
 
 def top_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
@@ -94,8 +110,7 @@ def top_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame
 
 def customer_product_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """customer_id, product_name, n: matched purchases per customer and name."""
-    return (matched_purchases(purchases, menu).groupBy(CUST, "product_name")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return _matched_rows(purchases, menu).groupBy(CUST, "product_name").agg(F.sum("n").alias("n"))
 
 
 def top_customer_products(purchases: DataFrame, menu: DataFrame, k: int = 3) -> DataFrame:
@@ -157,8 +172,8 @@ def loyalty_points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_PER
                    multipliers: dict[str, int] | None = None) -> DataFrame:
     """customer_id, points: price x rate per matched purchase, product bonus applied."""
     multipliers = PRODUCT_MULTIPLIERS if multipliers is None else multipliers
-    points = F.col("price").cast("long") * rate * _product_factor(multipliers)
-    return (matched_purchases(purchases, menu).groupBy(CUST)
+    points = F.col("price").cast("long") * rate * _product_factor(multipliers) * F.col("n")
+    return (_matched_rows(purchases, menu).groupBy(CUST)
             .agg(F.sum(points).alias("points")))
 
 
@@ -190,7 +205,7 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
 
 
 def _ledger_counts(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    counts = _matched_counts(purchases, menu).join(members, CUST, "left")
+    counts = purchases if members is None else _matched_counts(purchases, menu).join(members, CUST, "left")
     member = F.col("join_date").isNotNull() & (F.col(DAY) >= F.col("join_date"))
     return counts.select(CUST, DAY, "product_name", "price",
                          F.when(member, "Y").otherwise("N").alias("membership"), "n")

@@ -21,6 +21,8 @@ class LoyaltyTables:
     purchases: DataFrame
     menu: DataFrame
     members: DataFrame
+    #: Only in the report: see :func:`orderlens.operators.loyalty.member_purchase_counts`.
+    counts: DataFrame | None = None
 
 
 def raw_loyalty_tables(spark: SparkSession, root: str) -> LoyaltyTables:
@@ -204,21 +206,21 @@ def customer_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 # Results written by the loyalty report, in the order they are computed.
 REPORT_QUERIES = {
-    "customer_spend": lambda t: loyalty.customer_spend(t.purchases, t.menu),
+    "customer_spend": lambda t: loyalty.customer_spend(t.counts, None),
     "visit_days": lambda t: loyalty.visit_days(t.purchases),
-    "first_purchases": lambda t: loyalty.first_purchases(t.purchases, t.menu),
-    "top_products": lambda t: loyalty.top_products(t.purchases, t.menu),
-    "top_customer_products": lambda t: loyalty.top_customer_products(t.purchases, t.menu),
-    "favourite_products": lambda t: loyalty.favourite_products(t.purchases, t.menu),
-    "first_after_join": lambda t: loyalty.first_after_join(t.purchases, t.menu, t.members),
-    "purchases_before_join": lambda t: loyalty.purchases_before_join(t.purchases, t.menu, t.members),
-    "last_before_join": lambda t: loyalty.last_before_join(t.purchases, t.menu, t.members),
-    "spend_before_join": lambda t: loyalty.spend_before_join(t.purchases, t.menu, t.members),
-    "loyalty_points": lambda t: loyalty.loyalty_points(t.purchases, t.menu),
-    "member_points": lambda t: loyalty.member_points(t.purchases, t.menu, t.members),
-    "promo_points": lambda t: loyalty.promo_points(t.purchases, t.menu, t.members),
-    "membership_ledger": lambda t: loyalty.membership_ledger(t.purchases, t.menu, t.members),
-    "ranked_ledger": lambda t: loyalty.ranked_ledger(t.purchases, t.menu, t.members),
+    "first_purchases": lambda t: loyalty.first_purchases(t.counts, None),
+    "top_products": lambda t: loyalty.top_products(t.counts, None),
+    "top_customer_products": lambda t: loyalty.top_customer_products(t.counts, None),
+    "favourite_products": lambda t: loyalty.favourite_products(t.counts, None),
+    "first_after_join": lambda t: loyalty.first_after_join(t.counts, None, None),
+    "purchases_before_join": lambda t: loyalty.purchases_before_join(t.counts, None, None),
+    "last_before_join": lambda t: loyalty.last_before_join(t.counts, None, None),
+    "spend_before_join": lambda t: loyalty.spend_before_join(t.counts, None, None),
+    "loyalty_points": lambda t: loyalty.loyalty_points(t.counts, None),
+    "member_points": lambda t: loyalty.member_points(t.counts, None, None),
+    "promo_points": lambda t: loyalty.promo_points(t.counts, None, None),
+    "membership_ledger": lambda t: loyalty.membership_ledger(t.counts, None, None),
+    "ranked_ledger": lambda t: loyalty.ranked_ledger(t.counts, None, None),
 }
 
 
@@ -226,10 +228,13 @@ def run_loyalty_report(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Compute every loyalty result and write each to ``out/<name>``.
 
     The loaded tables are written once under ``out/_tables`` and every result
-    reads them from there, so loading runs once and lineage stays short.
+    reads them from there, so loading runs once and lineage stays short. So
+    are the purchases counted per customer, day and product, with which most begin.
     Returns result, n_rows (counted from the written files).
     """
     tables = write_loyalty_tables(spark, root, f"{out}/_tables")
+    write_table(loyalty.member_purchase_counts(tables.purchases, tables.menu, tables.members), f"{out}/_tables/counts")
+    tables.counts = read_table(spark, f"{out}/_tables/counts")
     results = {name: (lambda build=build: build(tables)) for name, build in REPORT_QUERIES.items()}
     return write_results(spark, results, out)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from orderlens.operators import loyalty as loyalty_operators
 from orderlens.plans import delivery, loyalty, reference_sql
 from orderlens.sources.tables import read_table
 
@@ -70,3 +71,19 @@ def test_loyalty_tables_round_trip(spark, odd, scratch):
     assert written.purchases.where("customer_id != trim(customer_id)").count() == 0
     assert sorted(map(tuple, written.menu.collect())) == sorted(
         tuple(r.values()) for r in pq.read_table(f"{odd}/menu.parquet").to_pylist())
+
+
+def test_results_from_shared_counts_equal_those_from_purchases(spark):
+    purchases = spark.range(400).selectExpr(
+        "concat('C', id % 5) customer_id", "date_add(date'2021-01-01', cast(id % 40 as int)) order_date", "id % 4 product_id")
+    menu = spark.createDataFrame([(0, "sushi", 10), (1, "ramen", 12), (2, "curry", None)], "product_id long, product_name string, price int")
+    members = spark.sql("select 'C1' customer_id, date'2021-01-20' join_date union all select 'C2', date'2021-01-07'")
+    counts = loyalty_operators.member_purchase_counts(purchases, menu, members)
+    rows = lambda df: sorted(map(str, df.collect()))
+    for name in ("customer_spend", "first_purchases", "top_products", "top_customer_products", "favourite_products", "loyalty_points"):
+        result = getattr(loyalty_operators, name)
+        assert rows(result(counts, None)) == rows(result(purchases, menu)), name
+    for name in ("first_after_join", "purchases_before_join", "last_before_join", "spend_before_join", "member_points",
+                 "promo_points", "membership_ledger", "ranked_ledger"):
+        result = getattr(loyalty_operators, name)
+        assert rows(result(counts, None, None)) == rows(result(purchases, menu, members)), name
