@@ -35,6 +35,9 @@ MEMBER_BOOST = 2
 PROMO_END = _dt.date(2021, 1, 31)
 PROMO_DAYS = 7
 
+# Purchases that one task adds up per customer and day.
+ROWS_PER_TASK = 500_000
+
 CUST, DAY, PID = "customer_id", "order_date", "product_id"
 
 
@@ -235,17 +238,24 @@ def ranked_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
 def customer_scorecard(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                        rate: int = POINTS_PER_UNIT,
                        multipliers: dict[str, int] | None = None) -> DataFrame:
-    """One row per purchasing customer: visits, purchases, spend, points, join date."""
+    """One row per purchasing customer: visits, purchases, spend, points, join date.
+
+    Hardly any two purchases share customer and day, so a task would hold totals for
+    nearly every row it reads. Rows are therefore dealt by customer and day to as many
+    tasks as leave each about ``ROWS_PER_TASK``, however many there are.
+    """
     multipliers = PRODUCT_MULTIPLIERS if multipliers is None else multipliers
-    rows = purchases.join(menu, PID, "left")
+    dealt = purchases.repartition(purchases.count() // ROWS_PER_TASK + 1, CUST, DAY)
     points = F.col("price").cast("long") * rate * _product_factor(multipliers)
-    stats = rows.groupBy(CUST).agg(
-        F.count(F.lit(1)).alias("n_purchases"),
-        F.count_distinct(DAY).alias("n_days"),
+    days = dealt.join(menu, PID, "left").groupBy(CUST, DAY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"), F.sum(points).alias("points"))
+    stats = days.groupBy(CUST).agg(
+        F.sum("n").alias("n_purchases"),
+        F.count(DAY).alias("n_days"),
         F.min(DAY).alias("first_order_date"),
         F.max(DAY).alias("last_order_date"),
-        F.sum("price").alias("total_spent"),
-        F.sum(points).alias("points"))
+        F.sum("spent").alias("total_spent"),
+        F.sum("points").alias("points"))
     return stats.join(members, CUST, "left").select(
         CUST, "n_purchases", "n_days", "first_order_date", "last_order_date",
         "total_spent", "points", "join_date")

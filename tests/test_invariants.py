@@ -85,3 +85,14 @@ def test_empty_input_gives_empty_or_zero_results(spark, odd):
     from orderlens.operators import pricing
     assert tuple(pricing.revenue(lines, t.deliveries, t.products).first()) == (0, "$0")
     assert ingredients.most_common_extra(lines, t.names).count() == 0
+
+
+def test_scorecard_deals_purchases_to_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(loyalty, "ROWS_PER_TASK", 10)
+    rows = spark.range(95).selectExpr("concat('C', id % 3) customer_id", "date_add(date'2021-01-01', cast(id % 7 as int)) order_date", "id % 2 product_id")
+    menu = spark.createDataFrame([(1, "sushi", 10)], "product_id long, product_name string, price int")
+    members = spark.createDataFrame([], "customer_id string, join_date date")
+    found = loyalty.customer_scorecard(rows, menu, members)
+    assert ", 10), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.n_purchases, r.n_days, r.total_spent, r.points) for r in found.collect()) == [
+        (31, 7, 150, 3000), (32, 7, 160, 3200), (32, 7, 160, 3200)]
