@@ -15,10 +15,13 @@ its own, so that the sequences follow that order.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -32,17 +35,31 @@ from orderlens.llm.corpus import map_rows, written
 
 #: Id that ends every document.
 END_ID = 0
-#: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Strings whose ids a task remembers; beyond that it starts anew.
+REMEMBERED_WORDS = 300_000
 #: Places of an order that are packed together: more fill sequences better, fewer keep closer to the order.
 TOGETHER = 4096
+#: Settings of tokenizers that lower-case a text and encode its letter runs, digits and runs of other signs one by one.
+BY_UNIT = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+#: Lower-case letters beyond ASCII that NFC leaves alone, and the units of words in ASCII and these letters.
+LETTERS = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+UNIT = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[a-z{LETTERS}]+|[0-9]|[^a-z{LETTERS}0-9]+")
 
 
 class WordIds(dict):
     """Token ids of white-space-free strings, as little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins text across it, so the ids
-    of a text are those of its parts, most of which recur.
+    of a text are those of its parts, most of which recur. With a tokenizer
+    :data:`BY_UNIT`, new words in Latin letters are put together from their units,
+    which recur more often, and the model encodes a new unit without further steps.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,13 +68,30 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        settings = json.loads(tokenizer_json)
+        self.by_unit = all(settings.get(k) == v for k, v in BY_UNIT.items())
+        # Words with other characters or an added token are left to the tokenizer.
+        added = "|".join(re.escape(t["content"]) for t in settings.get("added_tokens") or [])
+        self.other = re.compile(f"[^!-~{LETTERS}À-ÖØ-Þ]" + f"|(?i:{added})" * bool(added)).search
+        self.bytewise = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LETTERS}
+                                      if self.by_unit else {})
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        # The fast call leaves out offsets, which nobody needs here.
-        ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
-        self[word] = value = np.array(ids, "<u4").tobytes()
+        if word and self.by_unit and not self.other(word):
+            units = UNIT.findall(word.lower())
+            if units != [word]:
+                value = b"".join([self[unit] for unit in units])
+            else:
+                tokens = self.model.tokenize(word if word.isascii() else word.translate(self.bytewise))
+                value = pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        else:
+            # The fast call leaves out offsets, which nobody needs here.
+            ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+            value = pack(f"<{len(ids)}I", *ids)
+        self[word] = value
         return value
 
     def of(self, text: str) -> bytes:

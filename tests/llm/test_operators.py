@@ -10,6 +10,7 @@ import re
 import textwrap
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -61,6 +62,21 @@ def test_packing_places_every_token_once(spark, texts):
     assert sum(len(r["ids"]) for r in whole) == 4 * sum(used.values())
 
 
+def test_new_words_get_the_ids_of_the_tokenizer():
+    words = packing.WordIds(Path(tokenizer_file()).read_text())
+    draw = random.Random(3)
+    # Letters that change length or kind in lower case or NFC, marks, odd spaces and an added token; all made up.
+    signs = "abzAZ'sStTlLdDmMrReEvV09 .,-_<|>ßÀÖ×÷øÿŸþÞİıſ\u212aµªº½²\u0338\u0301\u200b\xa0\x85\x1c中’\x7f\t\n\r\x0b\x0c"
+    texts = ["".join(draw.choices(signs, k=40)) for _ in range(2000)] + ["x<|endoftext|>y", "<|EndOfText|>", "DON'T 'S it''s"]
+    for text in texts:
+        assert np.frombuffer(words.of(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    # Words in Latin letters are put together from units, without the tokenizer's steps for whole texts.
+    words.clear()
+    expected = words.tokenizer.encode("Größe, naïve-Ångström's 42%", add_special_tokens=False).ids
+    words.tokenizer = None
+    assert np.frombuffer(words.of("Größe, naïve-Ångström's 42%"), "<u4").tolist() == expected
+
+
 def test_packed_sequences_follow_the_mixture(spark):
     # Source a has short texts and b long ones, so an order by length would part them.
     sources = ["ab"[i % 4 == 0] for i in range(800)]
