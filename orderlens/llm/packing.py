@@ -108,7 +108,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, length: int = 2048, with
     file ``tokenizer`` is read here and sent to the tasks. A document is its
     text's ids and an end id; a null text counts as empty and gives one piece
     of one token. Columns: doc_id, piece, start, length, ids_crc32, with
-    ``with_ids`` also ids (4 bytes each), and for :func:`place_pieces` the
+    ``with_ids`` also ids (4 bytes each, in a Zstandard frame, since they are
+    written and shuffled several times), and for :func:`place_pieces` the
     writing task (``part``) and the piece's number there among those of its
     length (``nth``). ``order`` names a column of whole numbers that becomes ``place``.
     """
@@ -117,12 +118,14 @@ def cut_documents(documents: DataFrame, tokenizer: str, length: int = 2048, with
     def pieces(rows: Iterable[tuple]) -> Iterator[tuple]:
         words, seen = WordIds(shared.value), np.zeros(length + 1, np.int64)
         part, end = TaskContext.get().partitionId(), np.array([END_ID], "<u4").tobytes()
+        packer = zstandard.ZstdCompressor(level=1)
         for doc_id, text, *place in rows:
             ids = words.of(text or "") + end
             for piece, at in enumerate(range(0, len(ids), 4 * length)):
                 own = ids[at : at + 4 * length]
                 n = len(own) // 4
-                yield (doc_id, piece, at // 4, n, zlib.crc32(own), part, int(seen[n]), *[own] * with_ids, *place)
+                yield (doc_id, piece, at // 4, n, zlib.crc32(own), part, int(seen[n]),
+                       *([packer.compress(own)] if with_ids else []), *place)
                 seen[n] += 1
 
     columns = ["doc_id", "text"] + ([F.col(order).cast("long")] if order else [])
@@ -246,21 +249,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048, wit
 
     With ``order``, a column of whole numbers, the sequences follow it.
     """
-    pieces = cut_documents(documents, tokenizer, length, with_ids, order)
-    if with_ids:
-        # Ids are written and shuffled several times, in a fraction of their size.
-        pieces = pieces.withColumn("ids", _squeezed("ids"))
-    pieces = written(pieces, "pieces")
+    pieces = written(cut_documents(documents, tokenizer, length, with_ids, order), "pieces")
     placed = place_in_order(pieces, length, together) if order else place_pieces(pieces, length)
     return placed.withColumn("ids", _restored("ids")) if with_ids else placed
 
 
-@F.pandas_udf(BinaryType())
-def _squeezed(ids: pd.Series) -> pd.Series:
-    packer = zstandard.ZstdCompressor(level=1)
-    return ids.map(packer.compress)
-
-
 @F.pandas_udf(BinaryType())
 def _restored(frames: pd.Series) -> pd.Series:
     unpacker = zstandard.ZstdDecompressor()

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -77,6 +78,13 @@ def test_new_words_get_the_ids_of_the_tokenizer():
     assert np.frombuffer(words.of("Größe, naïve-Ångström's 42%"), "<u4").tolist() == expected
 
 
+def test_pieces_carry_compressed_ids_from_one_pass(spark, texts):
+    pieces = packing.cut_documents(documents(spark, texts), tokenizer_file(), 256, with_ids=True)
+    for r in pieces.collect():
+        ids = zstandard.decompress(r.ids)
+        assert len(ids) == 4 * r.length and zlib.crc32(ids) == r.ids_crc32
+
+
 def test_packed_sequences_follow_the_mixture(spark):
     # Source a has short texts and b long ones, so an order by length would part them.
     sources = ["ab"[i % 4 == 0] for i in range(800)]
