@@ -15,4 +15,4 @@ Layout:
 * ``streaming`` Structured Streaming jobs that keep tables current
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

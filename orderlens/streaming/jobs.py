@@ -10,11 +10,14 @@ restarted at any point without losing or double-counting a row:
   deduplication over all cleaned columns;
 * running results (totals, rates, hourly volumes) are stateful aggregations
   in complete mode; each micro-batch replaces the result table whole, so a
-  batch replayed after a failure rewrites the same table.
+  batch replayed after a failure rewrites the same table;
+* order lines and deliveries are matched by ordinary joins over a table of the
+  rows seen so far, because a streaming join looks up and stores every row
+  several times, which takes most of the time on a large backlog.
 
 No watermark is set: late rows, however old, must still count, so
-deduplication and join state grow with the distinct rows seen. State lives
-in RocksDB and the checkpoint, not on the heap.
+deduplication state grows with the distinct rows seen, and the table of rows
+seen with all rows. State lives in RocksDB and the checkpoint, not on the heap.
 Each ``run_*`` call processes everything available and returns when done.
 """
 
@@ -141,14 +144,45 @@ def run_volume_by_hour(raw_lines: DataFrame, out: str, checkpoint: str) -> None:
 def run_delivered_lines(raw_lines: DataFrame, raw_rows: DataFrame, out: str, checkpoint: str) -> None:
     """Append each clean line to ``out`` once its order has a delivered row.
 
-    A stream-stream inner join without watermark: a line waits in state for
-    its delivery, a delivered order waits for its lines, whichever arrives
-    first. Each (line, order) match is emitted once.
+    A line waits for its delivery and a delivered order for its lines, whichever
+    arrives first. All rows seen are kept as a table under ``checkpoint``, by
+    micro-batch. A line is matched in the later of two batches: the first that
+    held the line and the first that held a delivery of its order. So copies and
+    replayed batches add nothing, and each batch writes its own matches whole,
+    to the partition ``batch`` of ``out``.
     """
-    lines = cleaning.order_line_columns(raw_lines).dropDuplicates(cleaning.LINE_COLUMNS)
+    spark = raw_lines.sparkSession
+    seen = f"{checkpoint}/seen"
+    lines = cleaning.order_line_columns(raw_lines).withColumn("delivered", F.lit(False))
     done = (cleaning.delivery_columns(raw_rows).where(F.col("cancellation").isNull())
-            .select("order_id").dropDuplicates(["order_id"]))
-    _append_parquet(lines.join(done, "order_id"), out, checkpoint)
+            .select("order_id", F.lit(True).alias("delivered")))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        target = f"{out}/batch={batch_id}"
+        if table_exists(spark, f"{target}/_SUCCESS"):
+            return  # Written whole before a stop; new files would count again in streams that read ``out``.
+        write_table(batch, f"{seen}/batch={batch_id}")
+        # Read in the caller's session: that of a stream plans without adaptive execution.
+        rows = read_table(spark, seen)
+        if batch_id:
+            rows = _rows_of_orders_in(rows, batch_id)
+        first = F.min("batch")
+        arrived = rows.where(~F.col("delivered")).groupBy(cleaning.LINE_COLUMNS).agg(first.alias("line_batch"))
+        delivered = rows.where("delivered").groupBy("order_id").agg(first.alias("delivery_batch"))
+        matched = arrived.join(delivered, "order_id").where(F.greatest("line_batch", "delivery_batch") == batch_id)
+        write_table(matched.select(cleaning.LINE_COLUMNS), target)
+
+    _run(spark, lines.unionByName(done, allowMissingColumns=True).writeStream.foreachBatch(match), checkpoint)
+
+
+def _rows_of_orders_in(rows: DataFrame, batch_id: int) -> DataFrame:
+    """All rows, of any batch, whose order has a row in batch ``batch_id``.
+
+    The range of order ids lets the scan skip files of other orders.
+    """
+    orders = rows.where(F.col("batch") == batch_id).select("order_id")
+    low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    return rows.where(F.col("order_id").between(low, high)).join(orders, "order_id", "left_semi")
 
 
 def run_revenue(delivered_lines: DataFrame, products: DataFrame, out: str, checkpoint: str) -> None:

@@ -9,6 +9,8 @@ all rows.
 
 from __future__ import annotations
 
+import datetime
+import glob
 import os
 
 import pyarrow as pa
@@ -148,6 +150,72 @@ def test_delivered_revenue_stream(spark, data_dir, dataset, scratch, out):
     assert _rows(read_table(spark, f"{out}/revenue")) == _rows(expected)
 
 
+ARROW_SCHEMAS = {
+    "customer_orders": pa.schema([("order_id", pa.int64()), ("customer_id", pa.int64()), ("pizza_id", pa.int64()),
+                                  ("exclusions", pa.string()), ("extras", pa.string()), ("order_time", pa.timestamp("us"))]),
+    "runner_orders": pa.schema([("order_id", pa.int64()), ("runner_id", pa.int64())]
+                               + [(c, pa.string()) for c in ("pickup_time", "distance", "duration", "cancellation")]),
+}
+NOON = datetime.datetime(2021, 1, 1, 12)
+
+
+def _deliver_rows(folder: str, name: str, part: int, rows: list[tuple]) -> None:
+    schema = ARROW_SCHEMAS[name]
+    os.makedirs(f"{folder}/{name}", exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), f"{folder}/{name}/part-{part}.parquet")
+
+
+def _match(spark, folder: str) -> None:
+    lines, rows = (jobs.read_stream(spark, f"{folder}/{name}", name, max_files_per_trigger=1)
+                   for name in ("customer_orders", "runner_orders"))
+    jobs.run_delivered_lines(lines, rows, f"{folder}/out", f"{folder}/checkpoint")
+
+
+def _matched(spark, folder: str) -> list[tuple]:
+    found = read_table(spark, f"{folder}/out").select("order_id", "pizza_id", "extras").collect()
+    return sorted((r.order_id, r.pizza_id, tuple(r.extras)) for r in found)
+
+
+def test_delivered_lines_come_once_and_need_no_state_store(spark, scratch):
+    _deliver_rows(scratch, "customer_orders", 0, [
+        (1, 7, 1, "", "4", NOON), (1, 7, 1, None, " 4 ", NOON), (1, 7, 2, None, None, NOON), (2, 7, 1, "", "", NOON)])
+    _deliver_rows(scratch, "runner_orders", 0, [(1, 5, None, None, None, None), (3, 5, None, None, None, "null")])
+    _match(spark, scratch)
+    assert _matched(spark, scratch) == [(1, 1, (4,)), (1, 2, ())]
+    # Copies of a line and of a delivery, a late delivery, a late line, a new line and a cancelled order.
+    _deliver_rows(scratch, "customer_orders", 1, [
+        (1, 7, 1, "null", "4", NOON), (3, 8, 1, "", "", NOON), (1, 7, 3, "", "", NOON), (4, 8, 1, "", "", NOON)])
+    _match(spark, scratch)
+    _deliver_rows(scratch, "runner_orders", 1, [
+        (1, 6, None, None, None, ""), (2, 5, None, None, None, None), (4, 5, None, None, None, "Customer Cancellation")])
+    _match(spark, scratch)
+    assert _matched(spark, scratch) == [(1, 1, (4,)), (1, 2, ()), (1, 3, ()), (2, 1, ()), (3, 1, ())]
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_delivered_lines_after_a_failed_batch(spark, scratch, monkeypatch, written):
+    """A batch that fails before or after its lines are written adds them once."""
+    _deliver_rows(scratch, "customer_orders", 0, [(1, 7, 1, "", "", NOON)])
+    _deliver_rows(scratch, "runner_orders", 0, [(1, 5, None, None, None, None)])
+    write = jobs.write_table
+
+    def fail(df, path):
+        if written or not path.startswith(f"{scratch}/out"):
+            write(df, path)
+        if path.startswith(f"{scratch}/out"):
+            raise OSError("disk full")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "write_table", fail)
+        with pytest.raises(Exception, match="disk full"):
+            _match(spark, scratch)
+    files = set(glob.glob(f"{scratch}/out/*/*.parquet"))
+    _match(spark, scratch)
+    assert _matched(spark, scratch) == [(1, 1, ())]
+    assert not written or set(glob.glob(f"{scratch}/out/*/*.parquet")) == files
+
+
 def test_state_is_kept_in_rocksdb_on_any_session(spark, small, scratch):
     before = spark.conf.get(jobs.STATE_STORE)
     plain = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
